@@ -15,20 +15,18 @@ BROADCAST_ROW_LIMIT = 200_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
-    Raises if the session names none: on a cluster it must be a shared
-    location, and only the caller knows which one.
+    Uses the folder set on the SparkContext, else `spark.checkpoint.dir`.  If
+    neither is set, a folder inside the session's warehouse is used, which on
+    a cluster is shared storage as well.
     """
     path = spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
-    return path
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_tillroll_checkpoints")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
