@@ -146,3 +146,44 @@ def approx_median_order_amount(clean: DataFrame, accuracy: int = 10_000) -> Data
     return clean.agg(
         F.percentile_approx(AMOUNT, 0.5, accuracy).alias("median_order_amount")
     )
+
+
+# Reference SQL (DuckDB dialect) over a `txn_log` table, used by the tests.
+def _clean_cte() -> str:
+    from tillroll.operators.cleaning import CLEAN_TABLE_SQL
+
+    return f"WITH clean AS ({CLEAN_TABLE_SQL}) "
+
+
+_MISS = (
+    "CASE WHEN customer_segment_raw = 'platinum' THEN (order_amount_old - cost) / order_amount_old <= 0.25 "
+    "WHEN customer_segment_raw = 'premium' THEN (order_amount_old - cost) / order_amount_old < 0.30 "
+    "WHEN customer_segment_raw = 'standard' THEN (order_amount_old - cost) / order_amount_old < 0.40 END"
+)
+SEGMENT_KPI_SUMMARY_SQL = _clean_cte() + "SELECT customer_segment_raw, count(*) AS orders, " \
+    "sum(order_amount_old) AS gmv, gmv / sum(gmv) OVER () AS gmv_share, " \
+    "sum(order_amount_old - cost) / gmv AS gross_margin, sum(is_return) / orders AS return_rate, " \
+    "CASE WHEN customer_segment_raw IN ('standard', 'premium', 'platinum') THEN " \
+    f"sum(CASE WHEN {_MISS} THEN 1 ELSE 0 END) / orders END AS below_target_rate " \
+    "FROM clean GROUP BY 1"
+PAYMENT_METHOD_KPI_SUMMARY_SQL = _clean_cte() + "SELECT payment_method, count(*) AS orders, " \
+    "orders / sum(orders) OVER () AS order_share, sum(order_amount_old) AS gmv, " \
+    "gmv / orders AS average_order_value, sum(is_return) / orders AS return_rate " \
+    "FROM clean GROUP BY 1"
+HOURLY_ORDER_PROFILE_SQL = _clean_cte() + "SELECT hour_of_day, count(*) AS orders, " \
+    "sum(order_amount_old) AS gmv, sum(is_return) / orders AS return_rate FROM clean GROUP BY 1"
+WEEKDAY_ORDER_PROFILE_SQL = _clean_cte() + "SELECT CAST(isodow(strptime(date, '%d-%m-%Y')) " \
+    "AS INTEGER) AS weekday, count(*) AS orders, sum(order_amount_old) AS gmv, " \
+    "gmv / orders AS average_order_value FROM clean GROUP BY 1"
+RETURN_RATE_ROLLUP_SQL = _clean_cte() + "SELECT CASE grouping(customer_segment_raw, " \
+    "payment_method) WHEN 0 THEN 'segment_method' WHEN 1 THEN 'segment' WHEN 2 THEN 'method' " \
+    "ELSE 'all' END AS level, customer_segment_raw, payment_method, count(*) AS orders, " \
+    "CAST(sum(is_return) AS BIGINT) AS returns, returns / orders AS return_rate " \
+    "FROM clean GROUP BY CUBE (customer_segment_raw, payment_method)"
+MARGIN_BAND_DISTRIBUTION_SQL = _clean_cte() + "SELECT customer_segment_raw, " \
+    "CAST(floor((order_amount_old - cost) / order_amount_old * 10.0) AS INTEGER) AS band, " \
+    "count(*) AS orders, orders / sum(orders) OVER (PARTITION BY customer_segment_raw) AS share " \
+    "FROM clean WHERE customer_segment_raw IN ('standard', 'premium', 'platinum') GROUP BY 1, 2"
+ORDER_AMOUNT_QUANTILES_SQL = _clean_cte() + "SELECT unnest([0.1, 0.25, 0.5, 0.75, 0.9]::DOUBLE[]) " \
+    "AS quantile, unnest(quantile_cont(order_amount_old, [0.1, 0.25, 0.5, 0.75, 0.9])) " \
+    "AS order_amount FROM clean"

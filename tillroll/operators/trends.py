@@ -180,3 +180,61 @@ def approx_distinct_row_ids_by_month(clean: DataFrame, rsd: float = 0.01) -> Dat
     return clean.groupBy(month_key().alias("month_key")).agg(
         F.approx_count_distinct("row_id", rsd).alias("distinct_row_ids")
     )
+
+
+# Reference SQL (DuckDB dialect) over a `txn_log` table, used by the tests.
+def _clean_cte() -> str:
+    from tillroll.operators.cleaning import CLEAN_TABLE_SQL
+
+    return f"WITH clean AS ({CLEAN_TABLE_SQL}) "
+
+
+_MONTH = "substr(date, 7, 4) || '-' || substr(date, 4, 2)"
+_MIDX = "(CAST(substr(month_key, 1, 4) AS INTEGER) * 12 + CAST(substr(month_key, 6, 2) AS INTEGER) - 1)"
+_MONTHLY = f"m AS (SELECT {_MONTH} AS month_key, sum(order_amount_old) AS gmv FROM clean GROUP BY 1)"
+
+CUMULATIVE_GMV_BY_MONTH_SQL = _clean_cte() + f", {_MONTHLY} SELECT month_key, gmv, " \
+    "sum(gmv) OVER (ORDER BY month_key ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) " \
+    "AS cumulative_gmv FROM m"
+ROLLING_THREE_MONTH_GMV_SQL = _clean_cte() + f", {_MONTHLY} SELECT a.month_key, a.gmv, " \
+    f"(SELECT sum(b.gmv) FROM m b WHERE {_MIDX.replace('month_key', 'b.month_key')} BETWEEN " \
+    f"{_MIDX.replace('month_key', 'a.month_key')} - 2 AND {_MIDX.replace('month_key', 'a.month_key')}) " \
+    "AS rolling_gmv FROM m a"
+YEAR_OVER_YEAR_MONTHLY_GMV_SQL = _clean_cte() + f", {_MONTHLY} SELECT a.month_key, a.gmv, " \
+    "b.gmv AS prior_year_gmv, (a.gmv - b.gmv) / b.gmv AS yoy_growth FROM m a LEFT JOIN m b " \
+    f"ON {_MIDX.replace('month_key', 'b.month_key')} = {_MIDX.replace('month_key', 'a.month_key')} - 12"
+GMV_MOM_GROWTH_SERIES_SQL = _clean_cte() + f", {_MONTHLY} SELECT month_key, gmv, " \
+    "lag(month_key) OVER w AS prev_month_key, lag(gmv) OVER w AS prev_gmv, " \
+    "(gmv - lag(gmv) OVER w) / lag(gmv) OVER w AS growth FROM m WINDOW w AS (ORDER BY month_key)"
+HIGH_VALUE_SHARE_BY_MONTH_SQL = _clean_cte() + f"SELECT {_MONTH} AS month_key, " \
+    "sum(order_amount_old) AS gmv, sum(CASE WHEN customer_segment_raw IN ('premium', 'platinum') " \
+    "THEN order_amount_old ELSE 0 END) AS high_value_gmv, high_value_gmv / gmv AS share " \
+    "FROM clean GROUP BY 1"
+BELOW_TARGET_RATE_BY_MONTH_SQL = _clean_cte() + f"SELECT {_MONTH} AS month_key, " \
+    "count(*) AS eligible_orders, CAST(sum(CASE WHEN (customer_segment_raw = 'platinum' AND " \
+    "(order_amount_old - cost) / order_amount_old <= 0.25) OR (customer_segment_raw = 'premium' AND " \
+    "(order_amount_old - cost) / order_amount_old < 0.30) OR (customer_segment_raw = 'standard' AND " \
+    "(order_amount_old - cost) / order_amount_old < 0.40) THEN 1 ELSE 0 END) AS BIGINT) " \
+    "AS below_target_orders, below_target_orders / eligible_orders AS below_target_rate " \
+    "FROM clean WHERE customer_segment_raw IN ('standard', 'premium', 'platinum') GROUP BY 1"
+MONTHLY_KPI_SERIES_SQL = _clean_cte() + f"SELECT {_MONTH} AS month_key, count(*) AS orders, " \
+    "sum(order_amount_old) AS gmv, gmv / orders AS average_order_value, " \
+    "sum(order_amount_old - cost) / gmv AS gross_margin, sum(is_return) / orders AS return_rate " \
+    "FROM clean GROUP BY 1"
+SEGMENT_MONTHLY_GMV_SQL = _clean_cte() + f"SELECT customer_segment_raw, {_MONTH} AS month_key, " \
+    "count(*) AS orders, sum(order_amount_old) AS gmv, " \
+    "gmv / sum(gmv) OVER (PARTITION BY month_key) AS month_share FROM clean GROUP BY 1, 2"
+TOP_MONTHS_BY_SEGMENT_SQL = _clean_cte() + ", s AS (SELECT customer_segment_raw, " \
+    f"{_MONTH} AS month_key, sum(order_amount_old) AS gmv FROM clean WHERE customer_segment_raw " \
+    "IN ('standard', 'premium', 'platinum') GROUP BY 1, 2), r AS (SELECT *, CAST(row_number() OVER " \
+    "(PARTITION BY customer_segment_raw ORDER BY gmv DESC, month_key DESC) AS INTEGER) AS rank FROM s) " \
+    "SELECT customer_segment_raw, rank, month_key, gmv FROM r WHERE rank <= 3"
+MEDIAN_ORDER_AMOUNT_BY_MONTH_SQL = _clean_cte() + f"SELECT {_MONTH} AS month_key, " \
+    "count(*) AS orders, quantile_cont(order_amount_old, 0.5) AS median_order_amount " \
+    "FROM clean GROUP BY 1"
+PAYMENT_SHARE_SHIFT_SERIES_SQL = _clean_cte() + f", c AS (SELECT {_MONTH} AS month_key, " \
+    "payment_method, count(*) AS n FROM clean GROUP BY 1, 2), s AS (SELECT month_key, " \
+    "payment_method, n / sum(n) OVER (PARTITION BY month_key) AS share FROM c) " \
+    "SELECT payment_method, month_key, share, lag(month_key) OVER w AS prev_month_key, " \
+    "lag(share) OVER w AS prev_share, abs(share - lag(share) OVER w) AS shift FROM s " \
+    "WINDOW w AS (PARTITION BY payment_method ORDER BY month_key)"
