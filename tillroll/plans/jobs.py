@@ -301,3 +301,85 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_median_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.approx_median_order_amount(clean_log(spark, data_dir))
+
+
+# Approximate answers and samples ---------------------------------------------
+
+def approx_distinct_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.approx import approx_distinct_rows
+
+    return approx_distinct_rows(C.silver_filtered(C.normalise(raw_log(spark, data_dir))))
+
+
+def approx_frequent_segment_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.approx import frequent_values
+
+    return frequent_values(raw_log(spark, data_dir), "customer_segment", "rows", support=0.01)
+
+
+def audit_sample_by_month(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    from tillroll.operators.sampling import sample_per_group
+
+    clean = clean_log(spark, data_dir).withColumn("month_key", K.month_key())
+    return sample_per_group(clean, ["month_key"], k).select("month_key", *C.CLEAN_COLUMNS)
+
+
+# Deeper analyses --------------------------------------------------------------
+
+def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.duplicates import duplicate_clusters as clusters
+
+    return clusters(clean_log(spark, data_dir))
+
+
+def fuzzy_segment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.segments import fuzzy_segment_matching as fuzzy
+
+    return fuzzy(C.normalise(raw_log(spark, data_dir)))
+
+
+def robust_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.segments import robust_amount_outliers as outliers
+
+    return outliers(clean_log(spark, data_dir))
+
+
+def rules_table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.rules_table import config_from_rules
+    from tillroll.sources import read_tier_rules
+
+    cfg = config_from_rules(read_tier_rules(spark, table_path(data_dir, "tier_rules")))
+    summary = K.kpi_summary(C.clean_rows(raw_log(spark, data_dir), cfg), cfg)
+    return K.kpi_high_value_gmv_share(summary).unionByName(K.kpi_below_target_margin_rate(summary))
+
+
+# Order feed -------------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.sources import read_feed
+
+    return read_feed(spark, table_path(data_dir, "txn_feed"))
+
+
+def reconcile_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.feed import check_feed_complete, reconcile_feed_batches as reconcile
+    from tillroll.sources import read_feed_batches
+
+    report = reconcile(
+        _feed(spark, data_dir), read_feed_batches(spark, table_path(data_dir, "feed_batches"))
+    )
+    report = pipeline.write_table(report, "feed_reconciliation", table_location(spark, "feed_reconciliation"))
+    check_feed_complete(report, fail=False)
+    return report
+
+
+def upsert_feed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.feed import feed_current_state
+
+    return feed_current_state(_feed(spark, data_dir))
+
+
+def feed_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.feed import feed_order_versions as versions
+
+    return versions(_feed(spark, data_dir))
