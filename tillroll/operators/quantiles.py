@@ -41,20 +41,23 @@ def exact_quantiles(
     quantiles: Sequence[float],
     by: Sequence[str] = (),
     buckets: int = 128,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of `value`, per group of `by`.
 
     Output: the `by` columns, `quantile` and `value`, one row per group with
     non-NULL values and per quantile.  The value at q is the one at position
-    q * (n - 1) of the sorted values, interpolated between neighbours.
+    q * (n - 1) of the sorted values, interpolated between neighbours.  With
+    `weight`, each input row stands for that many (whole) values.
     """
     by = list(by)
     keys = _group_cols(by)
-    data = _with_group(df, by).select(*keys, F.col(value).cast("double").alias("_v"))
+    w = F.lit(1) if weight is None else F.col(weight).cast("bigint")
+    data = _with_group(df, by).select(*keys, F.col(value).cast("double").alias("_v"), w.alias("_w"))
     hist = (
         data.where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_w").alias("_c"))
     )
     probs = [i / buckets for i in range(1, buckets)]
     splits = hist.groupBy(*keys).agg(
