@@ -383,3 +383,23 @@ def feed_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.feed import feed_order_versions as versions
 
     return versions(_feed(spark, data_dir))
+
+
+# Models -----------------------------------------------------------------------
+
+def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.scoring import return_risk_scores as scores
+
+    return scores(clean_log(spark, data_dir))
+
+
+def monthly_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.scoring import monthly_gmv_forecast as forecast
+
+    return forecast(clean_log(spark, data_dir))
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.scoring import order_anomaly_scores as anomalies
+
+    return anomalies(clean_log(spark, data_dir))
