@@ -43,36 +43,20 @@ def normalised_day_text(c: Column | str) -> Column:
     return strip_blanks(F.replace(_col(c).cast("string"), F.lit("."), F.lit("-")))
 
 
-def _date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    # A fixed-width ISO text parses strictly: impossible days give NULL.
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(iso, "yyyy-MM-dd")
-
-
 def year_first_date(c: Column | str) -> Column:
-    """The day read as year-month-day, or NULL."""
+    """The day read as year-month-day, or NULL.
+
+    The regex fixes the shape (four-digit year, one- or two-digit month and
+    day); the strict datetime parser then rejects impossible days.
+    """
     x = normalised_day_text(c)
-    return F.when(
-        x.rlike(_YEAR_FIRST),
-        _date_from_parts(
-            F.regexp_extract(x, _YEAR_FIRST, 1),
-            F.regexp_extract(x, _YEAR_FIRST, 2),
-            F.regexp_extract(x, _YEAR_FIRST, 3),
-        ),
-    )
+    return F.when(x.rlike(_YEAR_FIRST), F.try_to_date(x, "yyyy-M-d"))
 
 
 def day_first_date(c: Column | str) -> Column:
     """The day read as day-month-year, or NULL."""
     x = normalised_day_text(c)
-    return F.when(
-        x.rlike(_DAY_FIRST),
-        _date_from_parts(
-            F.regexp_extract(x, _DAY_FIRST, 3),
-            F.regexp_extract(x, _DAY_FIRST, 2),
-            F.regexp_extract(x, _DAY_FIRST, 1),
-        ),
-    )
+    return F.when(x.rlike(_DAY_FIRST), F.try_to_date(x, "d-M-yyyy"))
 
 
 def parse_mixed_date(c: Column | str) -> Column:
@@ -97,9 +81,15 @@ def month_key_from_day_text(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Text read as a decimal number, else NULL.  'NaN' and 'Infinity' read."""
+    """Text read as a decimal number, else NULL.  'NaN' and 'Infinity' read.
+
+    Text made only of digits, signs, points, exponent marks and blanks goes
+    straight to the cast, whose parser rejects bad arrangements; only other
+    text (words, currency signs, commas) is checked against the full pattern.
+    """
     text = _col(c).cast("string")
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    plain = F.translate(text, "0123456789+-.eE \t", "") == F.lit("")
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -118,12 +108,16 @@ def typo_lookup_key(c: Column | str) -> Column:
 
 
 def repair_typos(c: Column | str, typos: Mapping[str, str]) -> Column:
-    """Map a value whose lookup key is a known typo to its tier, else keep it."""
+    """Map a value whose lookup key is a known typo to its tier, else keep it.
+
+    The key drops one character, so only values at most one character longer
+    than the longest typo can match; longer text (free-form notes) skips the
+    regex.  The lookup itself is one map access.
+    """
     c = _col(c)
     if not typos:
         return c
-    key = typo_lookup_key(c)
-    expr = None
-    for typo, tier in typos.items():
-        expr = (F.when if expr is None else expr.when)(key == F.lit(typo), F.lit(tier))
-    return expr.otherwise(c)
+    longest = max(len(t) for t in typos)
+    table = F.create_map(*[F.lit(x) for pair in typos.items() for x in pair])
+    repaired = F.element_at(table, typo_lookup_key(c))
+    return F.when(F.length(c) <= longest + 1, F.coalesce(repaired, c)).otherwise(c)

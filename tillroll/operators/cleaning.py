@@ -107,8 +107,22 @@ def normalise(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame
 
 
 def clean_rows(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Raw rows to the deduplicated clean rows, as a lazy DataFrame."""
-    return dedupe_clean(silver_filtered(normalise(raw, cfg), cfg))
+    """Raw rows to the deduplicated clean rows, as a lazy DataFrame.
+
+    Equal to dedupe_clean(silver_filtered(...)), but each row is parsed once.
+    A filter before the deduplication would be pushed into the scan and
+    evaluate every parse expression a second time beside the projection.
+    Whether a row passes the rules is a function of its eight clean columns,
+    so the rows are grouped first and each group is kept if it passes; a
+    filter on an aggregate result stays above it.
+    """
+    normalised = normalise(raw, cfg)
+    return (
+        normalised.groupBy(*CLEAN_COLUMNS)
+        .agg(F.bool_and(rules_pass(cfg)).alias("_passes"))
+        .where(F.col("_passes"))
+        .select(*CLEAN_COLUMNS)
+    )
 
 
 def rejected_rows(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -72,7 +72,7 @@ def duplicate_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every clean row with the size of its cluster and the cluster's smallest real id."""
     checkpoint_dir(clean.sparkSession)
     real_id = F.col("row_id").isNotNull() & (F.col("row_id") != 0)
-    rows = clean.select(*CLEAN_COLUMNS, content_key().alias("_c"))
+    rows = clean.select(*CLEAN_COLUMNS, content_key().alias("_c")).checkpoint(eager=True)
     edges = rows.where(real_id).select("_c", F.col("row_id").alias("_i")).distinct()
     nodes = rows.select("_c").distinct()
     labels = connected_labels(edges, nodes, max_rounds)

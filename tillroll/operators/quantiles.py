@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import join_small
+from tillroll.session import checkpoint_dir, join_small
 
 _ALL = "_all"
 
@@ -52,12 +52,16 @@ def exact_quantiles(
     """
     by = list(by)
     keys = _group_cols(by)
+    checkpoint_dir(df.sparkSession)
     w = F.lit(1) if weight is None else F.col(weight).cast("bigint")
     data = _with_group(df, by).select(*keys, F.col(value).cast("double").alias("_v"), w.alias("_w"))
+    # The histogram is read several times below; materialise it once in the
+    # shared checkpoint folder (it has one row per distinct value, not per row).
     hist = (
         data.where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.sum("_w").alias("_c"))
+        .checkpoint(eager=True)
     )
     probs = [i / buckets for i in range(1, buckets)]
     splits = hist.groupBy(*keys).agg(

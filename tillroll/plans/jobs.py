@@ -30,6 +30,16 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_rows(raw_log(spark, data_dir))
 
 
+def clean_log_materialised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows written once to the shared checkpoint folder.
+
+    For jobs that read the clean rows several times; each pass then reads the
+    written rows instead of parsing and deduplicating the log again.
+    """
+    work_path(spark)
+    return clean_log(spark, data_dir).checkpoint(eager=True)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     return work_path(spark, "tables", name)
 
@@ -320,7 +330,7 @@ def approx_frequent_segment_spellings(spark: SparkSession, data_dir: str) -> Dat
 def audit_sample_by_month(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     from tillroll.operators.sampling import sample_per_group
 
-    clean = clean_log(spark, data_dir).withColumn("month_key", K.month_key())
+    clean = clean_log_materialised(spark, data_dir).withColumn("month_key", K.month_key())
     return sample_per_group(clean, ["month_key"], k).select("month_key", *C.CLEAN_COLUMNS)
 
 
@@ -329,7 +339,7 @@ def audit_sample_by_month(spark: SparkSession, data_dir: str, k: int = 50) -> Da
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.duplicates import duplicate_clusters as clusters
 
-    return clusters(clean_log(spark, data_dir))
+    return clusters(clean_log_materialised(spark, data_dir))
 
 
 def fuzzy_segment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +351,7 @@ def fuzzy_segment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.segments import robust_amount_outliers as outliers
 
-    return outliers(clean_log(spark, data_dir))
+    return outliers(clean_log_materialised(spark, data_dir))
 
 
 def rules_table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,16 +400,16 @@ def feed_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.scoring import return_risk_scores as scores
 
-    return scores(clean_log(spark, data_dir))
+    return scores(clean_log_materialised(spark, data_dir))
 
 
 def monthly_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.scoring import monthly_gmv_forecast as forecast
 
-    return forecast(clean_log(spark, data_dir))
+    return forecast(clean_log_materialised(spark, data_dir))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.scoring import order_anomaly_scores as anomalies
 
-    return anomalies(clean_log(spark, data_dir))
+    return anomalies(clean_log_materialised(spark, data_dir))
