@@ -45,7 +45,7 @@ def reconcile_feed_batches(feed: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select(
         "batch_id",
         "file_name",
-        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        F.col("landed_at").cast("timestamp").alias("landed_at"),
         "declared_rows",
         delivered_n.cast("bigint").alias("delivered_lines"),
         F.coalesce(F.col("distinct_lines"), F.lit(0)).cast("bigint").alias("distinct_lines"),
@@ -104,7 +104,7 @@ def feed_current_state(feed: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) ->
     return typed.where("_passes").select(
         "row_id",
         "batch_id",
-        F.col("ingest_time").cast("timestamp_ntz").alias("ingest_time"),
+        F.col("ingest_time").cast("timestamp").alias("ingest_time"),
         *CLEAN_COLUMNS[1:],
     )
 
@@ -117,8 +117,8 @@ def feed_order_versions(feed: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -
     nxt = F.lead("valid_from").over(w)
     return versions.select(
         "row_id",
-        F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
-        nxt.cast("timestamp_ntz").alias("valid_to"),
+        F.col("valid_from").cast("timestamp").alias("valid_from"),
+        nxt.cast("timestamp").alias("valid_to"),
         nxt.isNull().alias("is_current"),
         *CLEAN_COLUMNS[1:],
     )

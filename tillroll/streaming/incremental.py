@@ -152,12 +152,15 @@ def upsert_current_state(stream: DataFrame, tables: FeedTables,
     snap = _latest_snapshot(spark, tables.path("current_state"))
     if snap is None:
         return spark.createDataFrame([], typed_schema())
-    return spark.read.parquet(snap).select(*CURRENT_COLUMNS)
+    current = spark.read.parquet(snap)
+    return current.select(
+        *[F.col(c).cast("timestamp").alias(c) if c == "ingest_time" else F.col(c) for c in CURRENT_COLUMNS]
+    )
 
 
 def typed_schema() -> str:
     return (
-        "row_id bigint, batch_id bigint, ingest_time timestamp_ntz, date string, "
+        "row_id bigint, batch_id bigint, ingest_time timestamp, date string, "
         "customer_segment_raw string, order_amount_old double, cost double, is_return int, "
         "payment_method string, hour_of_day int"
     )
