@@ -12,13 +12,15 @@ from tillroll.operators.kpis import AMOUNT, SEGMENT, count_where, gross_margin,
 from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
 
 
-def _total() -> Window:
-    """A window over the whole (already aggregated) result."""
-    return Window.partitionBy()
 
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
+# Grand totals below come from scalar subqueries: Spark computes them once
+# and uses the value in every row, without moving the grouped rows (whose
+# count grows with the number of distinct spellings) into one task.
+
+
 def segment_kpi_summary(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     miss = misses_target(cfg)
     s = clean.groupBy(SEGMENT).agg(
@@ -32,7 +34,7 @@ def segment_kpi_summary(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG)
         SEGMENT,
         "orders",
         "gmv",
-        F.try_divide(F.col("gmv"), F.sum("gmv").over(_total())).alias("gmv_share"),
+        F.try_divide(F.col("gmv"), s.agg(F.sum("gmv")).scalar()).alias("gmv_share"),
         F.try_divide(F.col("_profit"), F.col("gmv")).alias("gross_margin"),
         (F.col("_returns") / F.col("orders")).alias("return_rate"),
         F.when(
@@ -50,7 +52,7 @@ def payment_method_kpi_summary(clean: DataFrame) -> DataFrame:
     return s.select(
         "payment_method",
         "orders",
-        (F.col("orders") / F.sum("orders").over(_total())).alias("order_share"),
+        (F.col("orders") / s.agg(F.sum("orders")).scalar()).alias("order_share"),
         "gmv",
         (F.col("gmv") / F.col("orders")).alias("average_order_value"),
         (F.col("_returns") / F.col("orders")).alias("return_rate"),
