@@ -50,9 +50,8 @@ def build_clean_table(
     cfg: CleaningConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Clean and deduplicate the raw log into table `name` at `path`."""
-    stages = publish_stages(raw, cfg)
-    clean = C.dedupe_clean(stages["silver_filtered"])
-    return write_table(clean, name, path)
+    publish_stages(raw, cfg)
+    return write_table(C.clean_rows(raw, cfg), name, path)
 
 
 def publish_kpis(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
