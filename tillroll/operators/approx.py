@@ -25,11 +25,19 @@ def row_fingerprint(cols) -> Column:
     return F.xxhash64(*parts)
 
 
-def approx_distinct_rows(df: DataFrame, cols=CLEAN_COLUMNS, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct rows over `cols`, NULLs equal, without a shuffle of rows."""
-    return df.agg(
-        F.approx_count_distinct(row_fingerprint(cols), rsd).cast("bigint").alias("distinct_rows")
-    )
+def approx_distinct_rows(
+    df: DataFrame, cols=CLEAN_COLUMNS, rsd: float = 0.005, keep: Column | None = None
+) -> DataFrame:
+    """Estimated number of distinct rows over `cols`, NULLs equal, without a shuffle of rows.
+
+    `keep` restricts the count to rows where it is true.  It is applied inside
+    the sketch (rows not kept add no hash), not as a filter, so the
+    expressions it shares with `cols` are evaluated once per row.
+    """
+    fp = row_fingerprint(cols)
+    if keep is not None:
+        fp = F.when(keep, fp)
+    return df.agg(F.approx_count_distinct(fp, rsd).cast("bigint").alias("distinct_rows"))
 
 
 def frequent_values(

@@ -83,6 +83,10 @@ def silver_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.silver_filtered(C.normalise(raw_log(spark, data_dir)))
 
 
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.publish_views(raw_log(spark, data_dir))
+
+
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.build_clean_table(
         raw_log(spark, data_dir), table_location(spark, "clean_table")
@@ -136,11 +140,13 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_after_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.kept_after_filter(C.silver_filtered(C.normalise(raw_log(spark, data_dir))))
+    return P.kept_rows(C.normalise(raw_log(spark, data_dir)))
 
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.distinct_row_count(C.silver_filtered(C.normalise(raw_log(spark, data_dir))))
+    from pyspark.sql import functions as F
+
+    return clean_log(spark, data_dir).agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def date_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +158,7 @@ def segment_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.duplicate_groups_report(C.silver_filtered(C.normalise(raw_log(spark, data_dir))))
+    return P.duplicate_groups_report(C.normalise(raw_log(spark, data_dir)))
 
 
 def conflicting_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +324,9 @@ def approx_median_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.approx import approx_distinct_rows
 
-    return approx_distinct_rows(C.silver_filtered(C.normalise(raw_log(spark, data_dir))))
+    from tillroll.functions.rules import rules_pass
+
+    return approx_distinct_rows(C.normalise(raw_log(spark, data_dir)), keep=rules_pass())
 
 
 def approx_frequent_segment_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

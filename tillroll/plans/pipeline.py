@@ -54,6 +54,20 @@ def build_clean_table(
     return write_table(C.clean_rows(raw, cfg), name, path)
 
 
+def publish_views(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the stages, clean_table and kpi_1..kpi_10 as temp views; read the KPIs back by SQL.
+
+    For SQL users: every stage and KPI is then queryable by name, and
+    re-running replaces the views.
+    """
+    spark = raw.sparkSession
+    publish_stages(raw, cfg)
+    clean = C.clean_rows(raw, cfg)
+    clean.createOrReplaceTempView("clean_table")
+    publish_kpis(spark.table("clean_table"), cfg)
+    return spark.sql(" UNION ALL ".join(f"SELECT * FROM kpi_{i}" for i in range(1, 11)))
+
+
 def publish_kpis(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Expose kpi_1 .. kpi_10 as temp views and return them stacked."""
     summary = K.kpi_summary(clean, cfg)
@@ -144,7 +158,7 @@ def quality_checks(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> Data
                 F.col("n").cast("bigint").alias("value"))
     )
     distinct_rows = (
-        C.dedupe_clean(C.silver_filtered(normalised, cfg))
+        C.clean_rows(raw, cfg)
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.explode(F.array(_check("distinct_rows", F.col("n")))).alias("r"))
         .select("r.*")

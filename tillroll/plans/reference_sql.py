@@ -39,6 +39,7 @@ REFERENCE_SQL = {
     "kpi_latest_mom_gmv_growth": K.KPI_LATEST_MOM_GMV_GROWTH_SQL,
     "kpi_max_payment_share_shift": K.KPI_MAX_PAYMENT_SHARE_SHIFT_SQL,
     "build_kpi_report": K.KPI_REPORT_SQL,
+    "publish_views": K.KPI_REPORT_SQL,
     "order_margin_floors": K.ORDER_MARGIN_FLOORS_SQL,
     "monthly_gmv": K.MONTHLY_GMV_SQL,
     "monthly_payment_shares": K.MONTHLY_PAYMENT_SHARES_SQL,
