@@ -69,8 +69,11 @@ def publish_views(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataF
 
 
 def publish_kpis(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Expose kpi_1 .. kpi_10 as temp views and return them stacked."""
-    summary = K.kpi_summary(clean, cfg)
+    """Expose kpi_1 .. kpi_10 as temp views and return them stacked.
+
+    The small summary is materialised once and shared by nine of the views.
+    """
+    summary = K.materialised_summary(clean, cfg)
     parts = {
         "kpi_1": K.kpi_average_order_value(summary),
         "kpi_2": K.kpi_gross_margin(summary),
@@ -135,27 +138,28 @@ def quality_checks(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> Data
         F.explode(F.array(*[_check(n, F.col(n)) for n in scalar_names])).alias("r")
     ).select("r.*")
 
-    normalised = C.normalise(raw, cfg)
-    raw_side = raw.select(
-        "customer_segment", "payment_method",
-        F.lit(None).cast("string").alias("customer_segment_raw"),
-    )
-    freq = (
-        raw_side.groupingSets(
-            [["customer_segment"], ["payment_method"]], "customer_segment", "payment_method"
-        )
-        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))
-        .select(
-            F.when(F.col("_gid") == 1, F.lit("segment_raw")).otherwise(F.lit("payment_method")).alias("check"),
-            F.when(F.col("_gid") == 1, F.col("customer_segment")).otherwise(F.col("payment_method")).alias("item"),
-            F.col("n").cast("bigint").alias("value"),
-        )
+    # The three value frequencies share one pass: grouping sets over the raw
+    # tier, the raw method and the repaired tier computed in the same projection.
+    from tillroll.functions.parsing import clean_tier_text, repair_typos
+
+    sides = raw.select(
+        "customer_segment",
+        "payment_method",
+        repair_typos(clean_tier_text("customer_segment"), cfg.typos).alias("customer_segment_raw"),
     )
-    seg_counts = (
-        normalised.groupBy("customer_segment_raw").agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("segment_normalised").alias("check"),
-                F.col("customer_segment_raw").alias("item"),
-                F.col("n").cast("bigint").alias("value"))
+    grouped = sides.groupingSets(
+        [["customer_segment"], ["payment_method"], ["customer_segment_raw"]],
+        "customer_segment", "payment_method", "customer_segment_raw",
+    ).agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))
+    # grouping_id bits: customer_segment 4, payment_method 2, customer_segment_raw 1.
+    freq = grouped.select(
+        F.when(F.col("_gid") == 3, F.lit("segment_raw"))
+        .when(F.col("_gid") == 5, F.lit("payment_method"))
+        .otherwise(F.lit("segment_normalised")).alias("check"),
+        F.when(F.col("_gid") == 3, F.col("customer_segment"))
+        .when(F.col("_gid") == 5, F.col("payment_method"))
+        .otherwise(F.col("customer_segment_raw")).alias("item"),
+        F.col("n").cast("bigint").alias("value"),
     )
     distinct_rows = (
         C.clean_rows(raw, cfg)
@@ -163,7 +167,7 @@ def quality_checks(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> Data
         .select(F.explode(F.array(_check("distinct_rows", F.col("n")))).alias("r"))
         .select("r.*")
     )
-    return reduce(DataFrame.unionByName, [scalar_rows, freq, seg_counts, distinct_rows])
+    return reduce(DataFrame.unionByName, [scalar_rows, freq, distinct_rows])
 
 
 def build_quality_report(
