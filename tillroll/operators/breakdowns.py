@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG, CleaningConfig
-from tillroll.operators.kpis import AMOUNT, SEGMENT, count_where, gross_margin, misses_target
+from tillroll.operators.kpis import AMOUNT, SEGMENT, gross_margin, misses_target
 from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
 
 

@@ -165,14 +165,14 @@ def read_clean_feed(spark: SparkSession, tables: FeedTables, base: str | None =
         _read_partitioned(spark, tables.clean, cols),
     ) if p is not None]
     if not parts:
-        return spark.createDataFrame([], _clean_schema(spark))
+        return spark.createDataFrame([], _clean_schema())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _clean_schema(spark: SparkSession):
+def _clean_schema():
     from pyspark.sql import types as T
 
     return T.StructType([
