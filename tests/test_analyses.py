@@ -164,3 +164,37 @@ def test_rules_table_kpis_equal_fixed_rules(spark, data_dir):
     k6 = jobs.kpi_high_value_gmv_share(spark, data_dir).first()["kpi_value"]
     k7 = jobs.kpi_below_target_margin_rate(spark, data_dir).first()["kpi_value"]
     assert got == {"kpi_6": k6, "kpi_7": k7}
+
+
+def _rank_ok(values_sorted, v, target, n, tol=0.01):
+    """v is a value whose rank range (repeats counted) comes within tol*n of target."""
+    import bisect
+
+    lo = bisect.bisect_left(values_sorted, v)
+    hi = bisect.bisect_right(values_sorted, v)
+    if lo == hi:
+        return False
+    return lo - tol * n <= target <= hi + tol * n
+
+
+def test_approx_quantiles_have_bounded_rank_error(spark, data_dir, clean_pd):
+    amounts = sorted(float(x) for x in clean_pd["order_amount_old"])
+    n = len(amounts)
+    med = jobs.approx_median_order_amount(spark, data_dir).first()[0]
+    assert _rank_ok(amounts, med, n / 2, n)
+    rows = jobs.approx_order_amount_quantiles(spark, data_dir).orderBy("quantile").collect()
+    assert [r["quantile"] for r in rows] == [0.1, 0.25, 0.5, 0.75, 0.9]
+    assert all(a["order_amount"] <= b["order_amount"] for a, b in zip(rows, rows[1:]))
+    for r in rows:
+        assert _rank_ok(amounts, r["order_amount"], r["quantile"] * n, n)
+
+
+def test_approx_monthly_medians_and_distinct_ids(spark, data_dir, clean_pd):
+    months = clean_pd["date"].map(lambda d: d[6:10] + "-" + d[3:5])
+    by_month = {m: sorted(float(x) for x in g) for m, g in clean_pd["order_amount_old"].groupby(months)}
+    for r in jobs.approx_median_order_amount_by_month(spark, data_dir).collect():
+        vals = by_month[r["month_key"]]
+        assert _rank_ok(vals, r["median_order_amount"], len(vals) / 2, len(vals))
+    ids = {m: len(set(x for x in g if x is not None)) for m, g in clean_pd["row_id"].groupby(months)}
+    for r in jobs.approx_distinct_row_ids_by_month(spark, data_dir).collect():
+        assert abs(r["distinct_row_ids"] - ids[r["month_key"]]) <= 0.05 * ids[r["month_key"]]

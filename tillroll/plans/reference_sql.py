@@ -17,6 +17,12 @@ REFERENCE_SQL = {
     "silver_normalised": C.SILVER_NORMALISED_SQL,
     "silver_filtered": C.SILVER_FILTERED_SQL,
     "build_clean_table": C.CLEAN_TABLE_SQL,
+    "parse_mixed_dates": P.PARSE_MIXED_DATES_SQL,
+    "repair_category_typos": P.REPAIR_CATEGORY_TYPOS_SQL,
+    "date_format_mix": P.DATE_FORMAT_MIX_SQL,
+    "segment_repair_audit": P.SEGMENT_REPAIR_AUDIT_SQL,
+    "payment_method_variants": P.PAYMENT_METHOD_VARIANTS_SQL,
+    "quarantine_rejected_rows": P.QUARANTINE_REJECTED_ROWS_SQL,
     "profile_nulls": P.PROFILE_NULLS_SQL,
     "segment_counts_raw": P.SEGMENT_COUNTS_RAW_SQL,
     "payment_method_counts": P.PAYMENT_METHOD_COUNTS_SQL,
