@@ -111,3 +111,34 @@ def test_feed_order_versions(spark, data_dir):
         expected[c] = expected[c].astype(str).replace("NaT", "None")
     actual[["valid_to"]] = actual[["valid_to"]].replace("NaT", "None")
     assert_same_rows(actual, expected.reset_index(drop=True))
+
+
+def test_feed_current_state_matches_pandas(spark, data_dir):
+    n = _normalised_feed(data_dir)
+    n = n[n["row_id"].notna()]
+    raw = _duck(data_dir, "SELECT * FROM txn_feed WHERE row_id IS NOT NULL")
+    line_cols = ["batch_id", "row_id", "date", "customer_segment", "order_amount_old", "cost",
+                 "is_return", "payment_method", "hour_of_day"]
+    first = raw.astype({c: object for c in line_cols}).groupby(line_cols, dropna=False)["ingest_time"].min().reset_index()
+    first = first.sort_values(["row_id", "ingest_time", "batch_id"])
+    newest = first.groupby("row_id").tail(1)
+    ties = first.merge(newest[["row_id", "ingest_time", "batch_id"]], on=["row_id", "ingest_time", "batch_id"])
+    tied_ids = set(ties.groupby("row_id").size().loc[lambda s: s > 1].index)
+    # Read the newest lines as the log is read, through the reference SQL.
+    con = duckdb.connect()
+    con.register("newest_frame", newest[line_cols[1:]].astype(object))
+    con.execute("CREATE VIEW txn_log AS SELECT * FROM newest_frame")
+    typed = con.execute(SILVER_NORMALISED_SQL).df()
+    typed["batch_id"] = newest["batch_id"].values
+    typed["ingest_time"] = newest["ingest_time"].values
+    ok = typed["parsed_dt"].notna() & (typed["order_amount_old"] >= 5) & (typed["cost"] > 0) \
+        & typed["is_return"].notna() & typed["hour_of_day"].between(0, 23)
+    cols = ["row_id", "batch_id", "ingest_time", "date", "customer_segment_raw", "order_amount_old", "cost",
+            "is_return", "payment_method", "hour_of_day"]
+    expected = typed[ok][cols]
+    expected = expected[~expected["row_id"].isin(tied_ids)].reset_index(drop=True)
+    actual = jobs.upsert_feed_current_state(spark, data_dir).toPandas()
+    actual = actual[~actual["row_id"].isin(tied_ids)].reset_index(drop=True)
+    expected["ingest_time"] = expected["ingest_time"].astype(str)
+    actual["ingest_time"] = actual["ingest_time"].astype(str)
+    assert_same_rows(actual, expected)

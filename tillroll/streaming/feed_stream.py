@@ -372,8 +372,8 @@ def hourly_orders(stream: DataFrame, delay: str = "2 days") -> DataFrame:
     """Orders per event hour; lines older than the watermark are dropped.
 
     Event time is the order day plus its hour.  The watermark trails the
-    latest event time seen by `delay`; an hour's count is emitted once the
-    watermark passes it, and lines for hours already behind it are ignored.
+    latest event time seen by `delay`; lines for hours already behind it are
+    ignored and those hours' state is released.
     """
     day = parse_mixed_date("date")
     hour = lenient_int("hour_of_day")
@@ -394,10 +394,16 @@ def hourly_orders(stream: DataFrame, delay: str = "2 days") -> DataFrame:
 
 def stream_hourly_orders_watermarked(spark: SparkSession, stream: DataFrame, tables: FeedTables,
                                      delay: str = "2 days", available_now: bool = True) -> DataFrame:
+    """Maintain the hourly order counts; each batch writes the hours it changed.
+
+    Update mode emits an hour's new count whenever lines arrive for it, so the
+    newest hours are present too; the table keeps, per hour, the count of the
+    latest batch.
+    """
     out = tables.path("hourly_orders")
     writer = (
         hourly_orders(stream, delay)
-        .writeStream.outputMode("append")
+        .writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch: df.write.mode("overwrite").parquet(os.path.join(out, f"epoch={int(epoch)}")))
         .option("checkpointLocation", tables.path("_checkpoint_hourly"))
     )
@@ -407,4 +413,6 @@ def stream_hourly_orders_watermarked(spark: SparkSession, stream: DataFrame, tab
         writer.start()
     if not _exists(spark, out):
         return spark.createDataFrame([], "hour_start timestamp, hour_end timestamp, orders bigint")
-    return spark.read.parquet(out).select("hour_start", "hour_end", "orders")
+    counts = spark.read.parquet(out)
+    latest = counts.groupBy("hour_start", "hour_end").agg(F.max(F.struct("epoch", "orders")).alias("_l"))
+    return latest.select("hour_start", "hour_end", F.col("_l.orders").alias("orders"))
