@@ -131,3 +131,17 @@ def test_parsing_never_raises_and_reads_forms(spark):
     a = [g[1] for g in got]
     assert a[0] == 1.5 and a[1] == 7.0 and a[2] is None and a[3] is None and a[4] != a[4]
     assert a[5] is None and a[6] == 1000.0 and a[7] is None
+
+
+def test_single_step_operators_compose_to_silver_normalised(raw):
+    composed = (
+        raw.transform(C.parse_mixed_dates)
+        .transform(C.standardise_text)
+        .transform(C.safe_cast_columns, {"order_amount_old": "double", "cost": "double",
+                                          "is_return": "int", "hour_of_day": "int"})
+        .transform(C.format_dates)
+        .transform(C.repair_category_typos)
+        .transform(C.null_out_of_domain, "is_return", (0, 1))
+        .select(*C.NORMALISED_COLUMNS)
+    )
+    assert sorted(map(tuple, composed.collect()), key=str) == sorted(map(tuple, C.normalise(raw).collect()), key=str)

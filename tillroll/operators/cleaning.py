@@ -207,3 +207,41 @@ SELECT DISTINCT row_id, date, customer_segment_raw, order_amount_old, cost,
        is_return, payment_method, hour_of_day
 FROM ({SILVER_FILTERED_SQL})
 """
+
+
+# Single-step operators, for composing custom pipelines with df.transform.
+# silver_parsed and silver_normalised apply the same expressions in one
+# projection each.
+
+def parse_mixed_dates(df: DataFrame, col: str = "date", out: str = "parsed_dt") -> DataFrame:
+    """Add `out`: the day text of `col` read year-first or day-first, else NULL."""
+    return df.withColumn(out, parse_mixed_date(col))
+
+
+def standardise_text(df: DataFrame, col: str = "customer_segment", out: str = "customer_segment_raw") -> DataFrame:
+    """Add `out`: `col` with outer blanks removed and lower-cased."""
+    return df.withColumn(out, clean_tier_text(col))
+
+
+def safe_cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns leniently: 'double' reads decimal text, 'int' rounds it; failures are NULL."""
+    casts = {"double": lenient_double, "int": lenient_int}
+    return df.withColumns({c: casts[t](c) for c, t in types.items()})
+
+
+def format_dates(df: DataFrame, col: str = "parsed_dt", out: str = "date") -> DataFrame:
+    """Add `out`: the DATE `col` as zero-padded dd-MM-yyyy text."""
+    return df.withColumn(out, day_text(col))
+
+
+def repair_category_typos(
+    df: DataFrame, col: str = "customer_segment_raw", mapping: dict[str, str] | None = None
+) -> DataFrame:
+    """Replace values of `col` whose lookup key is a known typo by their canonical tier."""
+    typos = DEFAULT_CONFIG.typos if mapping is None else mapping
+    return df.withColumn(col, repair_typos(col, typos))
+
+
+def null_out_of_domain(df: DataFrame, col: str, allowed) -> DataFrame:
+    """Set `col` to NULL where it is not one of `allowed`."""
+    return df.withColumn(col, F.when(F.col(col).isin(*allowed), F.col(col)))
