@@ -9,16 +9,32 @@ is a shared location every executor can reach.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CONFIG
+from tillroll.functions.parsing import clean_tier_text, parse_mixed_date, repair_typos
+from tillroll.functions.rules import rules_pass
+from tillroll.operators import approx as A
 from tillroll.operators import breakdowns as B
 from tillroll.operators import cleaning as C
+from tillroll.operators import duplicates as D
+from tillroll.operators import feed as FD
 from tillroll.operators import kpis as K
 from tillroll.operators import profiling as P
+from tillroll.operators import rules_table as RT
+from tillroll.operators import sampling as S
+from tillroll.operators import scoring as SC
+from tillroll.operators import segments as SG
 from tillroll.operators import trends as T
 from tillroll.plans import pipeline
 from tillroll.session import work_path
-from tillroll.sources import read_transactions, table_path
+from tillroll.sources import (
+    read_feed,
+    read_feed_batches,
+    read_tier_rules,
+    read_transactions,
+    table_path,
+)
 
 
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +71,10 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.functions.parsing import parse_mixed_date
-
     return raw_log(spark, data_dir).select("date", parse_mixed_date("date").alias("parsed_dt"))
 
 
 def repair_category_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.functions.parsing import clean_tier_text, repair_typos
-
     return raw_log(spark, data_dir).select(
         "customer_segment",
         repair_typos(clean_tier_text("customer_segment"), DEFAULT_CONFIG.typos).alias(
@@ -144,8 +156,6 @@ def kept_after_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return clean_log(spark, data_dir).agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 
@@ -322,51 +332,34 @@ def approx_median_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate answers and samples ---------------------------------------------
 
 def approx_distinct_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.approx import approx_distinct_rows
-
-    from tillroll.functions.rules import rules_pass
-
-    return approx_distinct_rows(C.normalise(raw_log(spark, data_dir)), keep=rules_pass())
+    return A.approx_distinct_rows(C.normalise(raw_log(spark, data_dir)), keep=rules_pass())
 
 
 def approx_frequent_segment_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.approx import frequent_values
-
-    return frequent_values(raw_log(spark, data_dir), "customer_segment", "rows", support=0.01)
+    return A.frequent_values(raw_log(spark, data_dir), "customer_segment", "rows", support=0.01)
 
 
 def audit_sample_by_month(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    from tillroll.operators.sampling import sample_per_group
-
     clean = clean_log_materialised(spark, data_dir).withColumn("month_key", K.month_key())
-    return sample_per_group(clean, ["month_key"], k).select("month_key", *C.CLEAN_COLUMNS)
+    return S.sample_per_group(clean, ["month_key"], k).select("month_key", *C.CLEAN_COLUMNS)
 
 
 # Deeper analyses --------------------------------------------------------------
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.duplicates import duplicate_clusters as clusters
-
-    return clusters(clean_log_materialised(spark, data_dir))
+    return D.duplicate_clusters(clean_log_materialised(spark, data_dir))
 
 
 def fuzzy_segment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.segments import fuzzy_segment_matching as fuzzy
-
-    return fuzzy(C.normalise(raw_log(spark, data_dir)))
+    return SG.fuzzy_segment_matching(C.normalise(raw_log(spark, data_dir)))
 
 
 def robust_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.segments import robust_amount_outliers as outliers
-
-    return outliers(clean_log_materialised(spark, data_dir))
+    return SG.robust_amount_outliers(clean_log_materialised(spark, data_dir))
 
 
 def rules_table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.rules_table import config_from_rules
-    from tillroll.sources import read_tier_rules
-
-    cfg = config_from_rules(read_tier_rules(spark, table_path(data_dir, "tier_rules")))
+    cfg = RT.config_from_rules(read_tier_rules(spark, table_path(data_dir, "tier_rules")))
     summary = K.kpi_summary(C.clean_rows(raw_log(spark, data_dir), cfg), cfg)
     return K.kpi_high_value_gmv_share(summary).unionByName(K.kpi_below_target_margin_rate(summary))
 
@@ -374,50 +367,35 @@ def rules_table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Order feed -------------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources import read_feed
-
     return read_feed(spark, table_path(data_dir, "txn_feed"))
 
 
 def reconcile_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.feed import check_feed_complete, reconcile_feed_batches as reconcile
-    from tillroll.sources import read_feed_batches
-
-    report = reconcile(
+    report = FD.reconcile_feed_batches(
         _feed(spark, data_dir), read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     )
     report = pipeline.write_table(report, "feed_reconciliation", table_location(spark, "feed_reconciliation"))
-    check_feed_complete(report, fail=False)
+    FD.check_feed_complete(report, fail=False)
     return report
 
 
 def upsert_feed_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.feed import feed_current_state
-
-    return feed_current_state(_feed(spark, data_dir))
+    return FD.feed_current_state(_feed(spark, data_dir))
 
 
 def feed_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.feed import feed_order_versions as versions
-
-    return versions(_feed(spark, data_dir))
+    return FD.feed_order_versions(_feed(spark, data_dir))
 
 
 # Models -----------------------------------------------------------------------
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.scoring import return_risk_scores as scores
-
-    return scores(clean_log_materialised(spark, data_dir))
+    return SC.return_risk_scores(clean_log_materialised(spark, data_dir))
 
 
 def monthly_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.scoring import monthly_gmv_forecast as forecast
-
-    return forecast(clean_log_materialised(spark, data_dir))
+    return SC.monthly_gmv_forecast(clean_log_materialised(spark, data_dir))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.scoring import order_anomaly_scores as anomalies
-
-    return anomalies(clean_log_materialised(spark, data_dir))
+    return SC.order_anomaly_scores(clean_log_materialised(spark, data_dir))
