@@ -189,3 +189,44 @@ MARGIN_BAND_DISTRIBUTION_SQL = _clean_cte() + "SELECT customer_segment_raw, " \
 ORDER_AMOUNT_QUANTILES_SQL = _clean_cte() + "SELECT unnest([0.1, 0.25, 0.5, 0.75, 0.9]::DOUBLE[]) " \
     "AS quantile, unnest(quantile_cont(order_amount_old, [0.1, 0.25, 0.5, 0.75, 0.9])) " \
     "AS order_amount FROM clean"
+
+
+def return_rate_by_amount_band(clean: DataFrame, bands: int = 10) -> DataFrame:
+    """Return rate per order-amount band, bands cut at the exact amount quantiles.
+
+    Band b (0-based) holds amounts above b of the cut points: band 0 is up to
+    and including the first decile, the last band is above the ninth.  The
+    cut points come from the distributed exact quantiles and reach every row
+    as scalar subqueries, without a join.
+    """
+    qs = [i / bands for i in range(1, bands)]
+    # One row holding the cut points, written once; each cut reaches the rows
+    # as a scalar subquery over it.
+    cuts = (
+        exact_quantiles(clean, AMOUNT, qs)
+        .groupBy()
+        .pivot("quantile", [float(q) for q in qs])
+        .agg(F.first("value"))
+        .checkpoint(eager=True)
+    )
+    band = sum(
+        (F.col(AMOUNT) > cuts.select(F.col(f"`{c}`")).scalar()).cast("int") for c in cuts.columns
+    )
+    return (
+        clean.groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min(AMOUNT).alias("min_amount"),
+            F.max(AMOUNT).alias("max_amount"),
+            F.sum("is_return").cast("bigint").alias("returns"),
+        )
+        .withColumn("return_rate", F.col("returns") / F.col("orders"))
+    )
+
+
+RETURN_RATE_BY_AMOUNT_BAND_SQL = _clean_cte() + ", q AS (SELECT quantile_cont(order_amount_old, " \
+    "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts FROM clean) " \
+    "SELECT CAST(len(list_filter(cuts, lambda c: c < order_amount_old)) AS INTEGER) AS band, " \
+    "count(*) AS orders, min(order_amount_old) AS min_amount, max(order_amount_old) AS max_amount, " \
+    "CAST(sum(is_return) AS BIGINT) AS returns, returns / orders AS return_rate " \
+    "FROM clean, q GROUP BY 1"

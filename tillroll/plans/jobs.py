@@ -399,3 +399,7 @@ def monthly_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.order_anomaly_scores(clean_log_materialised(spark, data_dir))
+
+
+def return_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.return_rate_by_amount_band(clean_log_materialised(spark, data_dir))

@@ -67,4 +67,5 @@ REFERENCE_SQL = {
     "return_rate_rollup": B.RETURN_RATE_ROLLUP_SQL,
     "margin_band_distribution": B.MARGIN_BAND_DISTRIBUTION_SQL,
     "order_amount_quantiles": B.ORDER_AMOUNT_QUANTILES_SQL,
+    "return_rate_by_amount_band": B.RETURN_RATE_BY_AMOUNT_BAND_SQL,
 }
