@@ -6,8 +6,9 @@ components.  Rather than emit every pair of rows within a shared id, the
 graph is kept bipartite: one node per distinct content, one per id, and an
 edge per distinct (content, id).  Components come from min-label
 propagation between the two sides plus pointer jumping, which needs about
-log(diameter) rounds; each round's labels are checkpointed to the shared
-folder, so lineage stays short and a lost executor costs one round.
+log(diameter) rounds; each round's labels are written to the shared
+folder and read back, so lineage stays short, a lost executor costs one
+round, and size estimates restart from the real data every round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import CLEAN_COLUMNS
-from tillroll.session import checkpoint_dir
+from tillroll.session import checkpoint_dir, materialise
 
 # Columns that make two rows the same content.
 CONTENT_COLUMNS = (
@@ -46,7 +47,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -
     edges: (_c, _i) distinct pairs between content nodes and id nodes.
     nodes: (_c) every content node, including those without edges.
     """
-    labels = nodes.select("_c", F.col("_c").alias("_l")).checkpoint(eager=True)
+    labels = materialise(nodes.select("_c", F.col("_c").alias("_l")), "cluster-labels")
     for _ in range(max_rounds):
         id_label = edges.join(labels, "_c").groupBy("_i").agg(F.min("_l").alias("_il"))
         pulled = edges.join(id_label, "_i").groupBy("_c").agg(F.min("_il").alias("_nl"))
@@ -61,7 +62,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -
             "_old",
         )
         new = jumped.withColumn("_changed", F.col("_l") != F.col("_old")).drop("_old")
-        new = new.checkpoint(eager=True)
+        new = materialise(new, "cluster-labels")
         labels = new.select("_c", "_l")
         if new.where("_changed").limit(1).count() == 0:
             return labels
@@ -72,7 +73,7 @@ def duplicate_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every clean row with the size of its cluster and the cluster's smallest real id."""
     checkpoint_dir(clean.sparkSession)
     real_id = F.col("row_id").isNotNull() & (F.col("row_id") != 0)
-    rows = clean.select(*CLEAN_COLUMNS, content_key().alias("_c")).checkpoint(eager=True)
+    rows = materialise(clean.select(*CLEAN_COLUMNS, content_key().alias("_c")), "cluster-rows")
     edges = rows.where(real_id).select("_c", F.col("row_id").alias("_i")).distinct()
     nodes = rows.select("_c").distinct()
     labels = connected_labels(edges, nodes, max_rounds)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+def materialise(df: DataFrame, *parts: str) -> DataFrame:
+    """Write df as parquet under the shared checkpoint folder and read it back.
+
+    Like checkpoint(), this cuts lineage and survives lost executors.  It
+    also resets the optimizer's size estimate to the written file size:
+    a checkpoint keeps the estimate of the plan it replaced, and in loops
+    that join a table with itself that estimate grows without bound.
+    """
+    path = work_path(df.sparkSession, "materialised", *parts, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
