@@ -145,3 +145,16 @@ def test_single_step_operators_compose_to_silver_normalised(raw):
         .select(*C.NORMALISED_COLUMNS)
     )
     assert sorted(map(tuple, composed.collect()), key=str) == sorted(map(tuple, C.normalise(raw).collect()), key=str)
+
+
+def test_quality_checks_on_empty_input(spark):
+    from tillroll.plans.pipeline import quality_checks
+
+    rows = {(r["check"], r["item"]): r["value"]
+            for r in quality_checks(spark.createDataFrame([], RAW_SCHEMA)).collect()}
+    assert rows[("total_rows", None)] == 0
+    assert rows[("kept_after_filter", None)] == 0
+    assert rows[("distinct_rows", None)] == 0
+    nullable = [k for k in rows if k[0].startswith(("null_", "bad_")) or k[0] == "date_parse_failures"]
+    assert len(nullable) == 13 and all(rows[k] is None for k in nullable)
+    assert not any(k[0] in ("segment_raw", "payment_method", "segment_normalised") for k in rows)
