@@ -139,9 +139,13 @@ def merge_clean_batch(
     rows.
     """
     spark = lines.sparkSession
+    # The batch feeds two writes (quarantine and clean rows): keep it for both
+    # instead of reading the landed files twice.
+    lines = lines.persist()
     clean, rejected = split_feed_lines(lines, cfg)
     _write_epoch(rejected, tables.quarantine, epoch, partition_by=())
     clean = clean.checkpoint(eager=True)
+    lines.unpersist()
     months = _touched_months(clean)
     cols = list(CLEAN_COLUMNS) + ["month_key"]
     for earlier in (
