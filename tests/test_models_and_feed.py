@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll.operators.cleaning import SILVER_NORMALISED_SQL
+from tillroll.operators import feed as FD
 from tillroll.plans import jobs
 
 
@@ -62,25 +63,12 @@ def _duck(data_dir, sql):
     return con.execute(sql).df()
 
 
-RECONCILE_SQL = """
-WITH d AS (SELECT batch_id, count(*) AS delivered_lines FROM txn_feed GROUP BY 1),
-u AS (SELECT batch_id, count(*) AS distinct_lines FROM (SELECT DISTINCT batch_id, row_id, date,
-      customer_segment, order_amount_old, cost, is_return, payment_method, hour_of_day FROM txn_feed)
-      GROUP BY 1),
-l AS (SELECT * FROM d JOIN u USING (batch_id))
-SELECT coalesce(m.batch_id, l.batch_id) AS batch_id, m.file_name, m.landed_at, m.declared_rows,
-  coalesce(l.delivered_lines, 0) AS delivered_lines, coalesce(l.distinct_lines, 0) AS distinct_lines,
-  CASE WHEN m.batch_id IS NULL THEN 'unlisted' WHEN coalesce(l.delivered_lines, 0) = 0 THEN 'missing'
-       WHEN m.declared_rows IS NULL THEN 'undeclared' WHEN l.delivered_lines = m.declared_rows THEN 'ok'
-       WHEN l.delivered_lines < m.declared_rows THEN 'short' ELSE 'over' END AS status
-FROM feed_batches m FULL JOIN l ON m.batch_id = l.batch_id
-"""
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reconcile_feed_batches(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    assert_same_rows(jobs.reconcile_feed_batches(spark, d).toPandas(), _duck(d, RECONCILE_SQL))
+    assert_same_rows(jobs.reconcile_feed_batches(spark, d).toPandas(), _duck(d, FD.RECONCILE_FEED_BATCHES_SQL))
 
 
 def _normalised_feed(data_dir) -> pd.DataFrame:

@@ -146,3 +146,19 @@ def check_feed_complete(report: DataFrame, fail: bool = True, show: int = 20) ->
             raise RuntimeError(msg)
         logging.getLogger("tillroll.feed").warning(msg)
     return n
+
+
+# Reference SQL (DuckDB dialect) over `txn_feed` and `feed_batches`, used by the tests.
+RECONCILE_FEED_BATCHES_SQL = """
+WITH d AS (SELECT batch_id, count(*) AS delivered_lines FROM txn_feed GROUP BY 1),
+u AS (SELECT batch_id, count(*) AS distinct_lines FROM (SELECT DISTINCT batch_id, row_id, date,
+      customer_segment, order_amount_old, cost, is_return, payment_method, hour_of_day FROM txn_feed)
+      GROUP BY 1),
+l AS (SELECT * FROM d JOIN u USING (batch_id))
+SELECT coalesce(m.batch_id, l.batch_id) AS batch_id, m.file_name, m.landed_at, m.declared_rows,
+  coalesce(l.delivered_lines, 0) AS delivered_lines, coalesce(l.distinct_lines, 0) AS distinct_lines,
+  CASE WHEN m.batch_id IS NULL THEN 'unlisted' WHEN coalesce(l.delivered_lines, 0) = 0 THEN 'missing'
+       WHEN m.declared_rows IS NULL THEN 'undeclared' WHEN l.delivered_lines = m.declared_rows THEN 'ok'
+       WHEN l.delivered_lines < m.declared_rows THEN 'short' ELSE 'over' END AS status
+FROM feed_batches m FULL JOIN l ON m.batch_id = l.batch_id
+"""

@@ -1,12 +1,13 @@
 """Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
 
-Each statement reads the input tables as views named after them (txn_log)
+Each statement reads the input tables as views named after them (txn_log, txn_feed, feed_batches)
 and is an independent spelling of the matching job in tillroll.plans.jobs.
 The tests run both and compare the results.
 """
 
 from tillroll.operators import breakdowns as B
 from tillroll.operators import cleaning as C
+from tillroll.operators import feed as FD
 from tillroll.operators import kpis as K
 from tillroll.operators import profiling as P
 from tillroll.operators import trends as T
@@ -67,5 +68,6 @@ REFERENCE_SQL = {
     "return_rate_rollup": B.RETURN_RATE_ROLLUP_SQL,
     "margin_band_distribution": B.MARGIN_BAND_DISTRIBUTION_SQL,
     "order_amount_quantiles": B.ORDER_AMOUNT_QUANTILES_SQL,
+    "reconcile_feed_batches": FD.RECONCILE_FEED_BATCHES_SQL,
     "return_rate_by_amount_band": B.RETURN_RATE_BY_AMOUNT_BAND_SQL,
 }
