@@ -158,9 +158,12 @@ def _int_sql(c: str) -> str:
     return f"TRY_CAST(round({_double_sql(c)}) AS INTEGER)"
 
 
-SILVER_PARSED_SQL = f"""
+def silver_parsed_sql(source: str = "txn_log", keep: tuple[str, ...] = ()) -> str:
+    """The parse stage over `source`, carrying the extra columns `keep` in front."""
+    extra = "".join(f"{c}, " for c in keep)
+    return f"""
 SELECT
-  row_id,
+  {extra}row_id,
   CAST(COALESCE(
     CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
          THEN try_strptime(d, '%Y-%m-%d') END,
@@ -172,12 +175,16 @@ SELECT
   {_int_sql("is_return")} AS is_return,
   payment_method,
   {_int_sql("hour_of_day")} AS hour_of_day
-FROM (SELECT *, trim(replace(date, '.', '-'), {_BLANKS_SQL}) AS d FROM txn_log)
+FROM (SELECT *, trim(replace(date, '.', '-'), {_BLANKS_SQL}) AS d FROM {source})
 """
 
-SILVER_NORMALISED_SQL = f"""
+
+def silver_normalised_sql(source: str = "txn_log", keep: tuple[str, ...] = ()) -> str:
+    """The normalise stage over `source`, carrying the extra columns `keep` in front."""
+    extra = "".join(f"{c}, " for c in keep)
+    return f"""
 SELECT
-  row_id,
+  {extra}row_id,
   parsed_dt,
   strftime(parsed_dt, '%d-%m-%Y') AS date,
   CASE regexp_replace(customer_segment_raw, '^([a-z]*)[^a-z]', '\\1')
@@ -190,9 +197,13 @@ SELECT
   CASE WHEN is_return IN (0, 1) THEN is_return END AS is_return,
   payment_method,
   hour_of_day
-FROM ({SILVER_PARSED_SQL})
+FROM ({silver_parsed_sql(source, keep)})
 """
 
+
+SILVER_PARSED_SQL = silver_parsed_sql()
+SILVER_NORMALISED_SQL = silver_normalised_sql()
+
 SILVER_FILTERED_SQL = f"""
 SELECT * FROM ({SILVER_NORMALISED_SQL})
 WHERE parsed_dt IS NOT NULL

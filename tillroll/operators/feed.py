@@ -113,7 +113,11 @@ def feed_order_versions(feed: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -
     """Dated history of each order's distinct clean versions, with validity intervals."""
     typed = typed_feed_lines(feed.where(F.col("row_id").isNotNull()), cfg).where("_passes")
     versions = typed.groupBy(*CLEAN_COLUMNS).agg(F.min("ingest_time").alias("valid_from"))
-    w = Window.partitionBy("row_id").orderBy("valid_from")
+    # Versions first seen at the same instant are ordered by their columns,
+    # so the history is the same on every run.
+    w = Window.partitionBy("row_id").orderBy(
+        "valid_from", *[F.col(c).asc_nulls_first() for c in CLEAN_COLUMNS[1:]]
+    )
     nxt = F.lead("valid_from").over(w)
     return versions.select(
         "row_id",
@@ -162,3 +166,31 @@ SELECT coalesce(m.batch_id, l.batch_id) AS batch_id, m.file_name, m.landed_at, m
        WHEN l.delivered_lines < m.declared_rows THEN 'short' ELSE 'over' END AS status
 FROM feed_batches m FULL JOIN l ON m.batch_id = l.batch_id
 """
+
+
+def _feed_versions_sql() -> str:
+    from tillroll.operators.cleaning import silver_normalised_sql
+
+    normalised = silver_normalised_sql("txn_feed", ("ingest_time",))
+    return f"""
+WITH n AS ({normalised}),
+ok AS (
+  SELECT * FROM n
+  WHERE row_id IS NOT NULL AND parsed_dt IS NOT NULL AND order_amount_old >= 5.0 AND cost > 0
+    AND is_return IS NOT NULL AND hour_of_day BETWEEN 0 AND 23
+),
+v AS (
+  SELECT row_id, date, customer_segment_raw, order_amount_old, cost, is_return, payment_method,
+         hour_of_day, min(ingest_time) AS valid_from
+  FROM ok GROUP BY ALL
+)
+SELECT row_id, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current,
+       date, customer_segment_raw, order_amount_old, cost, is_return, payment_method, hour_of_day
+FROM v WINDOW w AS (PARTITION BY row_id ORDER BY valid_from, date NULLS FIRST,
+  customer_segment_raw NULLS FIRST, order_amount_old NULLS FIRST, cost NULLS FIRST,
+  is_return NULLS FIRST, payment_method NULLS FIRST, hour_of_day NULLS FIRST)
+"""
+
+
+FEED_ORDER_VERSIONS_SQL = _feed_versions_sql()

@@ -69,5 +69,6 @@ REFERENCE_SQL = {
     "margin_band_distribution": B.MARGIN_BAND_DISTRIBUTION_SQL,
     "order_amount_quantiles": B.ORDER_AMOUNT_QUANTILES_SQL,
     "reconcile_feed_batches": FD.RECONCILE_FEED_BATCHES_SQL,
+    "feed_order_versions": FD.FEED_ORDER_VERSIONS_SQL,
     "return_rate_by_amount_band": B.RETURN_RATE_BY_AMOUNT_BAND_SQL,
 }
