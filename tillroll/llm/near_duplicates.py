@@ -4,9 +4,9 @@ A text is the set of its five-word shingles, sketched by minwise tokens. In
 each of several independent trees, documents branch by the minwise tokens that
 their node selects: one or two of them, so that a pair at the threshold keeps
 about one common path however deep the tree gets. Documents of a small node
-are compared with each other. A large node first compares its members with
-its smallest document; if they are not all connected after that, it branches
-again. Sketches rule out hopeless pairs, and whole sets confirm each link.
+are compared with each other. A large node first compares its smallest document
+with one document of each other component; if it is not all connected after
+that, it branches again. Sketches rule out hopeless pairs, and whole sets confirm each link.
 
 Texts with the same set are one document to the join. Only components are
 wanted, so documents already connected are not compared again: a group of
@@ -28,11 +28,11 @@ from tillroll.session import materialise
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-TREES = 10
+TREES = 8
 TOKENS = 96
 SMALL_NODE = 10
 # A node that is still large after so many branchings is compared in full.
-MAX_DEPTH = 12
+MAX_DEPTH = 6
 # Least share of common minwise tokens for a full comparison. A pair at the threshold falls
 # below it with a probability of about one in a hundred million.
 HOPEFUL_SHARE = 0.5
@@ -125,6 +125,7 @@ def children(node: Column) -> Column:
 def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, written to a table."""
     tokens = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
+    pairs = materialise(pairs, "candidate-pairs")
     both = pairs.join(tokens("a"), "a").join(tokens("b"), "b").select("a", "b", "tokens_a", "tokens_b")
     hopeful = materialise(map_columns(both, "a bigint, b bigint", lambda: _hopeful), "hopeful-pairs")
     needed = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -137,46 +138,77 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFra
     return materialise(links.select("a", "b"), "links")
 
 
-def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame | None:
-    """Confirmed links that connect every component; None if there are none.
+def with_components(level: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Rows (doc_id, node) with each document's component so far, at first itself."""
+    if labels is None:
+        return level.withColumn("component", F.col("doc_id"))
+    known = level.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return known.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def open_nodes(level: DataFrame) -> DataFrame:
+    """Rows of the nodes that hold more than one component, with the node's size and pivot."""
+    nodes = level.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("doc_id", "component")).alias("pivot"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    nodes = materialise(nodes.where("low < high").select("node", "n", "pivot"), "open-nodes")
+    return materialise(level.join(nodes, "node"), "open-rows")
+
+
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a node's documents that are not connected yet."""
+    side = lambda name: rows.select(
+        "node", F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}")
+    )
+    return side("a").join(side("b"), "node").where("a < b and of_a != of_b").select("a", "b")
+
+
+def stars(rows: DataFrame) -> DataFrame:
+    """Pairs of a node's smallest document with one document of each other component."""
+    heads = rows.groupBy("node", "component", "pivot").agg(F.min("doc_id").alias("b"))
+    return heads.where("component != pivot.component").select(F.col("pivot.doc_id").alias("a"), "b")
+
+
+def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that connect every component.
 
     sketches: doc_id and tokens of documents with distinct, non-empty sets.
+    The first tree alone connects most copies of large groups. The other trees
+    then find what is left: small nodes are compared in full, large ones by
+    one document of each component. Large nodes that still hold several
+    components branch on until they are small.
     """
-    roots = F.explode(F.flatten(F.array(*[children(F.lit(tree).cast("long")) for tree in range(TREES)])))
-    level = materialise(sketches.select("doc_id", roots.alias("node")), "tree-level")
-    links, labels = None, None
-    for depth in range(1, MAX_DEPTH + 1):
-        if labels is None:
-            level = level.withColumn("component", F.col("doc_id"))
-        else:
-            level = level.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-        nodes = level.groupBy("node").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("doc_id").alias("pivot"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        open_nodes = level.join(nodes.where("low < high"), "node")
-        open_nodes = materialise(open_nodes.drop("low", "high"), "open-nodes")
-        small = F.col("n") <= SMALL_NODE if depth < MAX_DEPTH else F.lit(True)
-        left = open_nodes.where(small).select("node", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-        right = open_nodes.where(small).select("node", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-        pairs = left.join(right, "node").where("a < b and of_a != of_b").select("a", "b")
-        large = open_nodes.where(~small)
-        stars = large.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-        pairs = materialise(pairs.union(stars).distinct(), "candidate-pairs")
-        if pairs.isEmpty():
-            break
-        new = confirmed(pairs, docs, sketches)
-        links = new if links is None else links.union(new)
-        if large.isEmpty():
-            break
-        labels = component_labels(links)
-        level = large.select("doc_id", "node").join(sketches.select("doc_id", "tokens"), "doc_id")
-        level = materialise(level.select("doc_id", F.explode(children(F.col("node"))).alias("node")), "tree-level")
-    return links
+    in_tree = lambda t: lambda node: F.struct(F.lit(t).alias("tree"), node.alias("node"))
+    trees = [F.transform(children(F.lit(t).cast("long")), in_tree(t)) for t in range(TREES)]
+    level = sketches.select("doc_id", F.explode(F.flatten(F.array(*trees))).alias("at"))
+    level = materialise(level.select("doc_id", "at.tree", "at.node"), "tree-level")
+    first = open_nodes(with_components(level.where("tree = 0").drop("tree"), None))
+    links = confirmed(stars(first).distinct(), docs, sketches)
+
+    small = F.col("n") <= SMALL_NODE
+    labels = component_labels(links)
+    rows = open_nodes(with_components(level.drop("tree"), labels))
+    pairs = pairs_within(rows.where(small)).union(stars(rows.where(~small)))
+    links = links.union(confirmed(pairs.distinct(), docs, sketches))
+
+    large = rows.where(~small).select("doc_id", "node")
+    if large.isEmpty():
+        return links
+    labels, depth, pairs = component_labels(links), 1, None
+    while not large.isEmpty():
+        if depth > 1:
+            tokens = sketches.select("doc_id", "tokens")
+            large = large.join(tokens, "doc_id").select("doc_id", F.explode(children(F.col("node"))).alias("node"))
+        rows = open_nodes(with_components(large, labels))
+        done = small if depth < MAX_DEPTH else F.lit(True)
+        found = pairs_within(rows.where(done))
+        pairs = found if pairs is None else pairs.union(found)
+        large = rows.where(~done).select("doc_id", "node")
+        depth += 1
+    return links.union(confirmed(pairs.distinct(), docs, sketches))
 
 
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,11 +229,10 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = materialise(classes, "shingle-classes")
     links = near_duplicate_links(docs, classes)
     first = classes.select("set_digest", F.col("doc_id").alias("first_id"))
-    if links is not None:
-        labels = component_labels(links).withColumnRenamed("id", "first_id")
-        first = first.join(labels, "first_id", "left").select(
-            "set_digest", F.coalesce("component", "first_id").alias("first_id")
-        )
+    labels = component_labels(links).withColumnRenamed("id", "first_id")
+    first = first.join(labels, "first_id", "left").select(
+        "set_digest", F.coalesce("component", "first_id").alias("first_id")
+    )
     component = F.coalesce("first_id", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles", "set_digest")
