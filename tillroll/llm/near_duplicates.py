@@ -29,13 +29,13 @@ from tillroll.session import materialise
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 TREES = 8
-TOKENS = 96
+TOKENS = 128
 SMALL_NODE = 10
 # A node that is still large after so many branchings is compared in full.
-MAX_DEPTH = 6
-# Least share of common minwise tokens for a full comparison. A pair at the threshold falls
-# below it with a probability of about one in a hundred million.
-HOPEFUL_SHARE = 0.5
+MAX_DEPTH = 12
+# Least share of common minwise tokens for a full comparison. A pair just at the threshold
+# falls below it with a probability of about one in ten thousand, a closer pair less often.
+HOPEFUL_SHARE = 0.6
 WORDS_KEPT = 1_000_000
 
 _RANDOM = np.random.default_rng(5)
@@ -129,7 +129,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFra
     both = pairs.join(tokens("a"), "a").join(tokens("b"), "b").select("a", "b", "tokens_a", "tokens_b")
     hopeful = materialise(map_columns(both, "a bigint, b bigint", lambda: _hopeful), "hopeful-pairs")
     needed = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = keyed_text(docs).join(needed, "doc_id", "left_semi")
+    # Always the same join, so that costs grow evenly: texts are shuffled, never broadcast ids.
+    texts = keyed_text(docs).join(needed.hint("merge"), "doc_id", "left_semi")
     sets = materialise(map_columns(texts, "doc_id bigint, shingles array<bigint>", _full_sets), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -159,11 +160,16 @@ def open_nodes(level: DataFrame) -> DataFrame:
 
 
 def pairs_within(rows: DataFrame) -> DataFrame:
-    """All pairs (a, b) of a node's documents that are not connected yet."""
+    """Pairs (a, b) of a node's documents that are not connected yet and whose sizes allow a link."""
     side = lambda name: rows.select(
-        "node", F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}")
+        "node",
+        F.col("doc_id").alias(name),
+        F.col("component").alias(f"of_{name}"),
+        F.col("n_shingles").alias(f"n_{name}"),
     )
-    return side("a").join(side("b"), "node").where("a < b and of_a != of_b").select("a", "b")
+    alike = 100 * F.least("n_a", "n_b") >= THRESHOLD_PERCENT * F.greatest("n_a", "n_b")
+    pairs = side("a").join(side("b"), "node").where("a < b and of_a != of_b")
+    return pairs.where(alike).select("a", "b")
 
 
 def stars(rows: DataFrame) -> DataFrame:
@@ -175,7 +181,7 @@ def stars(rows: DataFrame) -> DataFrame:
 def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect every component.
 
-    sketches: doc_id and tokens of documents with distinct, non-empty sets.
+    sketches: doc_id, n_shingles and tokens of documents with distinct, non-empty sets.
     The first tree alone connects most copies of large groups. The other trees
     then find what is left: small nodes are compared in full, large ones by
     one document of each component. Large nodes that still hold several
@@ -183,8 +189,8 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     in_tree = lambda t: lambda node: F.struct(F.lit(t).alias("tree"), node.alias("node"))
     trees = [F.transform(children(F.lit(t).cast("long")), in_tree(t)) for t in range(TREES)]
-    level = sketches.select("doc_id", F.explode(F.flatten(F.array(*trees))).alias("at"))
-    level = materialise(level.select("doc_id", "at.tree", "at.node"), "tree-level")
+    level = sketches.select("doc_id", "n_shingles", F.explode(F.flatten(F.array(*trees))).alias("at"))
+    level = materialise(level.select("doc_id", "n_shingles", "at.tree", "at.node"), "tree-level")
     first = open_nodes(with_components(level.where("tree = 0").drop("tree"), None))
     links = confirmed(stars(first).distinct(), docs, sketches)
 
@@ -194,19 +200,20 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     pairs = pairs_within(rows.where(small)).union(stars(rows.where(~small)))
     links = links.union(confirmed(pairs.distinct(), docs, sketches))
 
-    large = rows.where(~small).select("doc_id", "node")
+    large = rows.where(~small).select("doc_id", "n_shingles", "node")
     if large.isEmpty():
         return links
     labels, depth, pairs = component_labels(links), 1, None
     while not large.isEmpty():
         if depth > 1:
             tokens = sketches.select("doc_id", "tokens")
-            large = large.join(tokens, "doc_id").select("doc_id", F.explode(children(F.col("node"))).alias("node"))
+            onward = F.explode(children(F.col("node"))).alias("node")
+            large = large.join(tokens, "doc_id").select("doc_id", "n_shingles", onward)
         rows = open_nodes(with_components(large, labels))
         done = small if depth < MAX_DEPTH else F.lit(True)
         found = pairs_within(rows.where(done))
         pairs = found if pairs is None else pairs.union(found)
-        large = rows.where(~done).select("doc_id", "node")
+        large = rows.where(~done).select("doc_id", "n_shingles", "node")
         depth += 1
     return links.union(confirmed(pairs.distinct(), docs, sketches))
 
@@ -223,7 +230,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (
         sketches.where("n_shingles > 0")
         .groupBy("set_digest")
-        .agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("first"))
         .select("set_digest", "first.*")
     )
     classes = materialise(classes, "shingle-classes")
