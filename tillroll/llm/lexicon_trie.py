@@ -81,9 +81,12 @@ class LexiconTrie:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-        # One edit leaves the first or the second half of a term as it was.
-        self.fronts = tuple({t[: len(t) // 2] for t in self.fuzzy})
-        self.backs = tuple({t[len(t) // 2 :] for t in self.fuzzy})
+        # One edit leaves the first or the second half of a term as it was, unless it swaps the
+        # letters at the middle; that beginning is listed as well.
+        halves = [(t, len(t) // 2) for t in self.fuzzy]
+        swapped = {t[: h - 1] + t[h] + t[h - 1] for t, h in halves}
+        self.fronts = tuple({t[:h] for t, h in halves} | swapped)
+        self.backs = tuple({t[h:] for t, h in halves})
 
     def exact(self, word: str) -> str | None:
         node = self.root
