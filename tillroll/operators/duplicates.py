@@ -41,14 +41,14 @@ def content_key(cols=CONTENT_COLUMNS) -> Column:
     )
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest content node) of every content node.
 
     edges: (_c, _i) distinct pairs between content nodes and id nodes.
     nodes: (_c) every content node, including those without edges.
     """
     labels = materialise(nodes.select("_c", F.col("_c").alias("_l")), "cluster-labels")
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         id_label = edges.join(labels, "_c").groupBy("_i").agg(F.min("_l").alias("_il"))
         pulled = edges.join(id_label, "_i").groupBy("_c").agg(F.min("_il").alias("_nl"))
         stepped = labels.join(pulled, "_c", "left").select(
@@ -66,17 +66,16 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -
         labels = new.select("_c", "_l")
         if new.where("_changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
 
 
-def duplicate_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+def duplicate_clusters(clean: DataFrame) -> DataFrame:
     """Every clean row with the size of its cluster and the cluster's smallest real id."""
     checkpoint_dir(clean.sparkSession)
     real_id = F.col("row_id").isNotNull() & (F.col("row_id") != 0)
     rows = materialise(clean.select(*CLEAN_COLUMNS, content_key().alias("_c")), "cluster-rows")
     edges = rows.where(real_id).select("_c", F.col("row_id").alias("_i")).distinct()
     nodes = rows.select("_c").distinct()
-    labels = connected_labels(edges, nodes, max_rounds)
+    labels = connected_labels(edges, nodes)
     labelled = rows.join(labels, "_c")
     stats = labelled.groupBy("_l").agg(
         F.count(F.lit(1)).alias("cluster_size"),

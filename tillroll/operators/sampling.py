@@ -1,12 +1,8 @@
-"""Fixed-size random samples per group without sorting whole groups.
+"""Fixed-size random samples per group in one pass.
 
-A month can hold a third of a year's orders, so ranking every row of a
-month by a random key would sort the month in one task.  Instead each row
-survives a Bernoulli draw whose rate gives comfortably more than k rows per
-group, and only the survivors are ranked.  Groups that still come up short
-(rare: the rate leaves ten standard deviations of room) are drawn again at
-a higher rate; groups with at most k rows keep every row.  The result is a
-uniform sample of exactly min(k, n) rows per group.
+Rows are ranked by a random key. Spark keeps at most k rows of a group in each
+input partition before it shuffles them, so a month that holds a third of all
+orders never meets in one task.
 """
 
 from __future__ import annotations
@@ -16,34 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import join_small
 
-
-def sample_per_group(
-    df: DataFrame, by: Sequence[str], k: int, seed: int = 7, max_rounds: int = 4
-) -> DataFrame:
+def sample_per_group(df: DataFrame, by: Sequence[str], k: int, seed: int = 7) -> DataFrame:
     """Exactly min(k, n) rows of each group of `by`, drawn uniformly without replacement."""
-    by = list(by)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    want = float(k) + 10.0 * float(k) ** 0.5 + 10.0
-    boost = 1.0
-    for attempt in range(max_rounds):
-        rate = F.least(F.lit(1.0), F.lit(want * boost) / F.col("_n"))
-        drawn = (
-            join_small(df, sizes.select(*by, rate.alias("_rate")), by)
-            .withColumn("_key", F.rand(seed + attempt))
-            .where(F.col("_key") < F.col("_rate"))
-        )
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy("_key"))
-        # Materialise the draw so the check and the result see the same rows.
-        sample = drawn.withColumn("_rank", rank).where(F.col("_rank") <= k).checkpoint(eager=True)
-        got = sample.groupBy(*by).agg(F.count(F.lit(1)).alias("_got"))
-        short = got.join(sizes, by, "right").where(
-            F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))
-        )
-        if short.limit(1).count() == 0:
-            return sample.drop("_rate", "_key", "_rank")
-        boost *= 4.0
-    # Last resort: every row drawn, exact by construction.
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.rand(seed)))
-    return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy("_key"))
+    ranked = df.withColumn("_key", F.rand(seed)).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= k).drop("_key", "_rank")

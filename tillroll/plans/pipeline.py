@@ -24,8 +24,10 @@ def write_table(df: DataFrame, name: str, path: str, partitions: int | None = No
     spark = df.sparkSession
     out = df if partitions is None else df.coalesce(partitions)
     out.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    # A temp view of this name would hide the table and show an earlier dataset.
+    spark.catalog.dropTempView(name)
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return spark.read.parquet(path)
 
 
 def publish_stages(raw: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:

@@ -29,7 +29,6 @@ REFERENCE_SQL = {
     "payment_method_counts": P.PAYMENT_METHOD_COUNTS_SQL,
     "date_parse_failures": P.DATE_PARSE_FAILURES_SQL,
     "segment_counts_normalised": P.SEGMENT_COUNTS_NORMALISED_SQL,
-    "rule_violation_counts": P.RULE_VIOLATION_COUNTS_SQL,
     "kept_after_filter": P.KEPT_AFTER_FILTER_SQL,
     "distinct_row_count": P.DISTINCT_ROW_COUNT_SQL,
     "duplicate_groups_report": P.DUPLICATE_GROUPS_REPORT_SQL,
@@ -43,10 +42,6 @@ REFERENCE_SQL = {
     "kpi_high_value_gmv_share": K.KPI_HIGH_VALUE_GMV_SHARE_SQL,
     "kpi_below_target_margin_rate": K.KPI_BELOW_TARGET_MARGIN_RATE_SQL,
     "kpi_top_gmv_month": K.KPI_TOP_GMV_MONTH_SQL,
-    "kpi_latest_mom_gmv_growth": K.KPI_LATEST_MOM_GMV_GROWTH_SQL,
-    "kpi_max_payment_share_shift": K.KPI_MAX_PAYMENT_SHARE_SHIFT_SQL,
-    "build_kpi_report": K.KPI_REPORT_SQL,
-    "publish_views": K.KPI_REPORT_SQL,
     "order_margin_floors": K.ORDER_MARGIN_FLOORS_SQL,
     "monthly_gmv": K.MONTHLY_GMV_SQL,
     "monthly_payment_shares": K.MONTHLY_PAYMENT_SHARES_SQL,

@@ -1,24 +1,21 @@
-"""Session helpers: the shared checkpoint folder and size-checked broadcasts."""
+"""Session helpers: the shared checkpoint folder, written tables, and joins with side tables."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side table may have to be broadcast by
-# join_small; beyond it the join shuffles both sides.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
     Uses the folder set on the SparkContext, else `spark.checkpoint.dir`.  If
-    neither is set, a folder inside the session's warehouse is used, which on
-    a cluster is shared storage as well.
+    neither is set, a folder inside the session's warehouse is used; on a cluster
+    the warehouse must then be shared storage.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
@@ -48,19 +45,16 @@ def materialise(df: DataFrame, *parts: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a side table, broadcasting it only when its row count is proven small.
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join an aggregated side table on columns that both have, NULL keys equal.
 
-    The count is one cheap aggregate job over an already small, aggregated
-    side.  Beyond `row_limit` the join falls back to a shuffle join, where
-    adaptive execution can still split skewed partitions.
+    The side table is written first, so that Spark knows its size in bytes and
+    broadcasts it only below its own threshold.
     """
-    n = small.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    side = F.broadcast(small) if n <= row_limit else small
-    return big.join(side, on, how)
+    side = materialise(small, "side-tables")
+    if not on:
+        return big.crossJoin(side)  # without keys the side table is a single row
+    names = {c: f"_side_{c}" for c in on}
+    side = side.withColumnsRenamed(names)
+    equal = reduce(and_, [big[c].eqNullSafe(side[names[c]]) for c in on])
+    return big.join(side, equal, how).drop(*names.values())

@@ -95,8 +95,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
         return False
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/epoch=*"))
-    return found is not None and len(found) > 0
+    # A batch without rows leaves its folder without a data file, which Spark cannot read.
+    for files in ("/epoch=*/*.parquet", "/epoch=*/month_key=*/*.parquet"):
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + files))
+        if found is not None and len(found) > 0:
+            return True
+    return False
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by=("month_key",)) -> None:
@@ -191,12 +195,9 @@ def _clean_schema():
     ])
 
 
-def _touched_months(new_rows: DataFrame, limit: int = 100_000) -> list[str]:
-    """Months that received new rows in this batch (a short list: one per month)."""
-    months = [r[0] for r in new_rows.select("month_key").distinct().limit(limit + 1).collect()]
-    if len(months) > limit:
-        raise RuntimeError("a batch touched more months than expected")
-    return months
+def _touched_months(new_rows: DataFrame) -> list[str]:
+    """Months that received new rows in this batch; the calendar bounds their number."""
+    return [r[0] for r in new_rows.select("month_key").distinct().collect()]
 
 
 def refresh_monthly_gmv(new_rows: DataFrame, epoch: int, tables: FeedTables) -> None:
@@ -251,8 +252,12 @@ def kpi_report_from_state(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The ten-KPI report from the maintained summary and histogram tables."""
     from tillroll.operators.quantiles import exact_quantiles
 
-    summary = _latest_per_month(spark, tables.summary).drop("epoch")
-    hist = _latest_per_month(spark, tables.histogram).drop("epoch")
+    if _exists(spark, tables.summary):
+        summary = _latest_per_month(spark, tables.summary).drop("epoch")
+        hist = _latest_per_month(spark, tables.histogram).drop("epoch")
+    else:
+        summary = K.kpi_summary(spark.createDataFrame([], _clean_schema()))
+        hist = spark.createDataFrame([], "month_key string, amount double, orders bigint")
     med = exact_quantiles(hist, "amount", [0.5], weight="orders")
     one = summary.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(0.5).alias("quantile"))
     k4 = K.kpi_rows(one.join(med, "quantile", "left"), "kpi_4", F.col("value"), 2)
@@ -330,10 +335,8 @@ def stream_kpi_report(spark: SparkSession, stream: DataFrame, tables: FeedTables
     def handle(df: DataFrame, epoch: int) -> None:
         new_rows = merge_clean_batch(df, epoch, tables, cfg)
         refresh_kpi_state(new_rows, epoch, tables, cfg)
-        if _exists(spark, tables.summary):
-            kpi_report_from_state(spark, tables).coalesce(1).write.mode("overwrite").parquet(
-                tables.report
-            )
+        report = kpi_report_from_state(spark, tables)
+        report.coalesce(1).write.mode("overwrite").parquet(tables.report)
 
     run_feed_stream(spark, stream, tables, handle, available_now, name="kpis")
     return spark.read.parquet(tables.report)

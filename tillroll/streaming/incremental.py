@@ -64,7 +64,8 @@ def refresh_clean_table(
     return read_clean_feed(spark, tables)
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot, or the newest one below version `before`."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,7 +77,8 @@ def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             v = int(name[2:])
-            best = v if best is None or v > best else best
+            if (before is None or v < before) and (best is None or v > best):
+                best = v
     return None if best is None else os.path.join(path, f"v={best}")
 
 
@@ -133,8 +135,9 @@ def merge_current_batch(lines: DataFrame, epoch: int, tables: FeedTables,
         )
     )
     updated = typed_feed_lines(newest, cfg).where("_passes").select(*CURRENT_COLUMNS)
-    previous = _latest_snapshot(spark, current_path)
-    if previous is not None and not previous.endswith(f"v={epoch}"):
+    # A batch that runs again must start from the snapshot before it, not from its own.
+    previous = _latest_snapshot(spark, current_path, before=epoch)
+    if previous is not None:
         kept = spark.read.parquet(previous).join(touched, "row_id", "left_anti")
         updated = kept.select(*CURRENT_COLUMNS).unionByName(updated)
     updated.write.mode("overwrite").parquet(os.path.join(current_path, f"v={epoch}"))
