@@ -151,14 +151,24 @@ class ToxicityModel:
             marks, weights = np.flatnonzero(found >= 1000), found % 1000
             hits = np.flatnonzero(weights)
             if len(marks):
-                # An odd number of marks before a term, and marks near on both sides: a quotation.
-                before = np.searchsorted(marks, hits, side="right")
-                near = lambda i: np.abs(marks[np.clip(i, 0, len(marks) - 1)] - hits) <= CONTEXT_WORDS
-                quoted = (before % 2 == 1) & near(before - 1) & near(before) & (before < len(marks))
+                quoted = self.in_quotes(marks, hits)
                 weights[hits[quoted]] *= QUOTED_WEIGHT
             out[k] = weights.sum() / (len(parts) + 20)
         return out
 
+    @staticmethod
+    def in_quotes(marks: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Whether an odd number of marks stands before a term, with marks near on both sides.
+
+        A mark in the term's own stretch may open or close the quotation.
+        """
+        quoted = np.zeros(len(hits), dtype=bool)
+        for side in ("left", "right"):
+            before = np.searchsorted(marks, hits, side=side)
+            near = lambda i: np.abs(marks[np.clip(i, 0, len(marks) - 1)] - hits) <= CONTEXT_WORDS
+            quoted |= (before % 2 == 1) & (before < len(marks)) & near(before - 1) & near(before)
+        return quoted
+
     def score(self, texts: list[str]) -> np.ndarray:
         return self.at(self.density(texts))
 
