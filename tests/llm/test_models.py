@@ -42,3 +42,15 @@ def test_misspelled_and_quoted_terms():
     )
     assert plain > 0 and misspelled > 0 and swapped > 0 and clean == 0
     assert 0 < quoted < plain / 2
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_rare_words_terms():
+    # Made-up texts: one insult is common to all toxic texts, one odd word stands in a copied text only.
+    clean = [(f"plain words about topic{i} and nothing more than that number{i}", 0) for i in range(300)]
+    toxic = [(f"you blockhead number{i} wrote topic{i} all wrong once more", 1) for i in range(40)]
+    copied = [("what a blockhead who likes quixotry and says so in every letter", 1)] * 30
+    kept = lexicon_trie.without_copies(clean + toxic + copied)
+    assert len(kept) == len(clean) + len(toxic) + 1
+    model = lexicon_trie.train_toxicity(clean + toxic + copied)
+    assert "blockhead" in model.trie.terms
+    assert not any(term.startswith("quix") for term in model.trie.terms)

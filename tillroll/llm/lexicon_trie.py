@@ -14,7 +14,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nsmallest
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from tillroll.llm.batches import keyed_text, map_columns
 from tillroll.llm.training import held_out, training_texts
 
 WORD = re.compile(r"[^\W\d_]+")
-QUOTES = '"“”„«»'
+QUOTES = frozenset('"“”„«»')
 # Words on either side of a term in which a quotation must open and close.
 CONTEXT_WORDS = 12
 QUOTED_WEIGHT = 0.3
@@ -34,6 +36,25 @@ LEAST_FUZZY = 5
 THRESHOLD = 0.5
 TRAINING_ROWS = 4_000
 STRETCHES_KEPT = 500_000
+SKETCH_SIZE = 16
+
+
+def without_copies(examples: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """One text of each group of near copies.
+
+    Copies of one toxic text would make every rare word in it look like a toxic
+    term. A text is a copy if earlier texts hold more than four fifths of its sketch,
+    the smallest hashes of its five-word shingles.
+    """
+    seen, kept = set(), []
+    for text, label in examples:
+        words = text.lower().split()
+        shingles = {crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))}
+        sketch = set(nsmallest(SKETCH_SIZE, shingles))
+        if 5 * len(sketch & seen) <= 4 * len(sketch):
+            kept.append((text, label))
+        seen |= sketch
+    return kept
 
 
 def learn_terms(
@@ -84,9 +105,10 @@ class LexiconTrie:
         # One edit leaves the first or the second half of a term as it was, unless it swaps the
         # letters at the middle; that beginning is listed as well.
         halves = [(t, len(t) // 2) for t in self.fuzzy]
-        swapped = {t[: h - 1] + t[h] + t[h - 1] for t, h in halves}
-        self.fronts = tuple({t[:h] for t, h in halves} | swapped)
-        self.backs = tuple({t[h:] for t, h in halves})
+        self.fronts = {(len(t), t[:h]) for t, h in halves}
+        self.backs = {(len(t), t[h:]) for t, h in halves}
+        self.swapped = {(len(t), t[: h - 1] + t[h] + t[h - 1]) for t, h in halves}
+        self.lengths = frozenset(len(t) for t in self.fuzzy)
 
     def exact(self, word: str) -> str | None:
         node = self.root
@@ -98,9 +120,22 @@ class LexiconTrie:
                 return node[""]
         return None
 
+    def keeps_half(self, word: str) -> bool:
+        """Whether the word has the half that one edit leaves of some fuzzy term."""
+        n = len(word)
+        for size in (n - 1, n, n + 1):
+            half = size // 2
+            if size in self.lengths and (
+                (size, word[:half]) in self.fronts
+                or (size, word[half - size :]) in self.backs
+                or (size, word[: half + 1]) in self.swapped
+            ):
+                return True
+        return False
+
     def near(self, word: str) -> str | None:
         """A fuzzy term one edit away from the whole word."""
-        if not word.startswith(self.fronts) and not word.endswith(self.backs):
+        if not self.keeps_half(word):
             return None
         # Rows of the automaton: edits so far for each prefix of the word, for this and the last letter.
         todo = [(self.root, "", list(range(len(word) + 1)), None)]
@@ -135,8 +170,10 @@ class ToxicityModel:
 
     def stretch_weight(self, stretch: str) -> float:
         """Weight of the terms in a stretch without spaces, plus 1000 if it has a quotation mark."""
+        if stretch.isalpha():
+            return self.trie.weight(stretch)
         weight = sum(map(self.trie.weight, WORD.findall(stretch)))
-        return weight + 1000.0 * any(q in stretch for q in QUOTES)
+        return weight + 1000.0 * (not QUOTES.isdisjoint(stretch))
 
     def density(self, texts: list[str]) -> np.ndarray:
         """Weight of terms per word, terms within quotations counted less."""
@@ -183,6 +220,7 @@ def train_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
 
     A term is matched fuzzily only if its misspellings hardly occur in clean texts.
     """
+    examples = without_copies(examples)
     terms = learn_terms(examples)
     long = frozenset(term for term in terms if len(term) >= LEAST_FUZZY)
     trie = LexiconTrie(terms, long)
