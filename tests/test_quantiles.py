@@ -57,3 +57,8 @@ def test_approx_quantiles_stay_within_rank_error(frame):
         lo = np.searchsorted(vals, r["value"], side="left")
         hi = np.searchsorted(vals, r["value"], side="right")
         assert lo - 0.01 * n <= r["quantile"] * n <= hi + 0.01 * n
+
+
+def test_count_column_holds_each_groups_number_of_values(frame):
+    got = exact_quantiles(frame, "v", [0.5], by=["g"], count="n").collect()
+    assert {r["g"]: r["n"] for r in got} == {"a": 9000, "b": 1, "c": 2, "d": 501}

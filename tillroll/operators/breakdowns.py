@@ -121,8 +121,8 @@ def margin_band_distribution(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CON
 
 
 def _quantile_rows(df: DataFrame, qs: Sequence[float], result: DataFrame) -> DataFrame:
-    """One row per requested quantile, derived from df, NULL where df is empty."""
-    wanted = df.agg(F.count(F.lit(1)).alias("_n")).select(
+    """One row per requested quantile, NULL where no value is found; df itself is not read again."""
+    wanted = df.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("quantile")
     )
     return wanted.join(result, "quantile", "left")

@@ -42,13 +42,15 @@ def exact_quantiles(
     by: Sequence[str] = (),
     buckets: int = 128,
     weight: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of `value`, per group of `by`.
 
     Output: the `by` columns, `quantile` and `value`, one row per group with
     non-NULL values and per quantile.  The value at q is the one at position
     q * (n - 1) of the sorted values, interpolated between neighbours.  With
-    `weight`, each input row stands for that many (whole) values.
+    `weight`, each input row stands for that many (whole) values.  With `count`,
+    a column of that name holds the group's number of non-NULL values.
     """
     by = list(by)
     keys = _group_cols(by)
@@ -110,6 +112,7 @@ def exact_quantiles(
     hits = ranked.select(
         *keys,
         "_v",
+        "_n",
         "_start",
         "_end",
         F.explode(
@@ -117,6 +120,7 @@ def exact_quantiles(
         ).alias("t"),
     ).select(
         *keys,
+        "_n",
         F.col("t.q").alias("quantile"),
         F.col("t.pos").alias("_pos"),
         F.col("t.lo").alias("_lo"),
@@ -128,12 +132,14 @@ def exact_quantiles(
         F.max("_vhi").alias("_vhi"),
         F.first("_pos").alias("_pos"),
         F.first("_lo").alias("_lo"),
+        F.first("_n").alias("_n"),
     )
     frac = F.col("_pos") - F.col("_lo")
     value_col = F.when(frac == 0, F.col("_vlo")).otherwise(
         F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
     )
-    return out.select(*by, "quantile", value_col.alias("value"))
+    counted = [F.col("_n").alias(count)] if count else []
+    return out.select(*by, "quantile", value_col.alias("value"), *counted)
 
 
 def approx_quantiles(

@@ -21,6 +21,7 @@ from tillroll.operators.kpis import (
     payment_shares_from_summary,
 )
 from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
+from tillroll.session import join_small, materialise
 
 
 def _all_months() -> Window:
@@ -135,11 +136,18 @@ def monthly_kpi_series(clean: DataFrame) -> DataFrame:
 
 
 def segment_monthly_gmv(clean: DataFrame) -> DataFrame:
+    """GMV and orders per tier and month, with the tier's share of the month.
+
+    Tiers include free-text notes, so a month can hold very many of them. The month
+    totals are a small aggregate of their own: no month's tiers meet in one task.
+    """
     m = clean.groupBy(SEGMENT, month_key().alias("month_key")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(AMOUNT).alias("gmv")
     )
-    month_total = F.sum("gmv").over(Window.partitionBy("month_key"))
-    return m.withColumn("month_share", F.try_divide(F.col("gmv"), month_total))
+    m = materialise(m, "tier-months")
+    totals = m.groupBy("month_key").agg(F.sum("gmv").alias("_month_gmv"))
+    share = F.try_divide(F.col("gmv"), F.col("_month_gmv")).alias("month_share")
+    return join_small(m, totals, ["month_key"]).select(SEGMENT, "month_key", "orders", "gmv", share)
 
 
 def top_months_by_segment(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG, k: int = 3) -> DataFrame:
@@ -158,14 +166,13 @@ def top_months_by_segment(clean: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG
 
 
 def median_order_amount_by_month(clean: DataFrame) -> DataFrame:
-    """Exact median amount per month, computed without gathering a month in one task."""
-    counts = clean.groupBy(month_key().alias("month_key")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    med = exact_quantiles(
-        clean.select(month_key().alias("month_key"), AMOUNT), AMOUNT, [0.5], by=["month_key"]
-    ).select("month_key", F.col("value").alias("median_order_amount"))
-    return counts.join(med, "month_key", "left")
+    """Exact median amount per month, computed without gathering a month in one task.
+
+    Clean rows always have an amount, so the number of amounts is the number of orders.
+    """
+    amounts = clean.select(month_key().alias("month_key"), AMOUNT)
+    med = exact_quantiles(amounts, AMOUNT, [0.5], by=["month_key"], count="orders")
+    return med.select("month_key", "orders", F.col("value").alias("median_order_amount"))
 
 
 def approx_median_order_amount_by_month(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
