@@ -6,7 +6,9 @@ their node selects: one or two of them, so that a pair at the threshold keeps
 about one common path however deep the tree gets. Documents of a small node
 are compared with each other. A large node first compares its smallest document
 with one document of each other component; if it is not all connected after
-that, it branches again. Sketches rule out hopeless pairs, and whole sets confirm each link.
+that, it branches again. Each branching may part a pair, so documents of nodes that stay
+large get as many more trees as the stated recall takes at that depth. Sketches rule out
+hopeless pairs, and whole sets confirm each link.
 
 Texts with the same set are one document to the join. Only components are
 wanted, so documents already connected are not compared again: a group of
@@ -16,6 +18,8 @@ many thousand near copies costs about one comparison per copy.
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import cache
 
 import numpy as np
 import xxhash
@@ -28,6 +32,9 @@ from tillroll.session import materialise
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
+# Least share of pairs just at the threshold that meet in a node where they are compared.
+RECALL = 0.999
+# Trees for all documents, enough for the recall while few branchings are needed.
 TREES = 8
 TOKENS = 128
 SMALL_NODE = 10
@@ -122,10 +129,31 @@ def children(node: Column) -> Column:
     return F.when(twice, F.array_distinct(F.array(child(first), child(second)))).otherwise(F.array(child(first)))
 
 
+@cache
+def trees_needed(depth: int) -> int:
+    """Trees in which a pair at the threshold keeps a common path with the stated recall.
+
+    The pair's share of common tokens varies around its similarity, and with
+    it the odds in all trees at once.
+    """
+    alike, twice = THRESHOLD_PERCENT / 100, (100 - THRESHOLD_PERCENT) / THRESHOLD_PERCENT
+    chances, parted = [], []
+    for k in range(math.ceil(HOPEFUL_SHARE * TOKENS), TOKENS + 1):
+        chances.append(math.comb(TOKENS, k) * alike**k * (1 - alike) ** (TOKENS - k))
+        lost = 0.0
+        for _ in range(depth):
+            one = 1 - k / TOKENS * (1 - lost)
+            lost = (1 - twice) * one + twice * one**2
+        parted.append(lost)
+    trees = 1
+    while np.dot(chances, np.power(parted, trees)) > 1 - RECALL:
+        trees += 1
+    return trees
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, written to a table."""
     tokens = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    pairs = materialise(pairs, "candidate-pairs")
     both = pairs.join(tokens("a"), "a").join(tokens("b"), "b").select("a", "b", "tokens_a", "tokens_b")
     hopeful = materialise(map_columns(both, "a bigint, b bigint", lambda: _hopeful), "hopeful-pairs")
     needed = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -178,6 +206,38 @@ def stars(rows: DataFrame) -> DataFrame:
     return heads.where("component != pivot.component").select(F.col("pivot.doc_id").alias("a"), "b")
 
 
+def tree_level(sketches: DataFrame, first: int, end: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, tree, node) of the nodes below the roots of trees first to end - 1."""
+    trees = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long"))).alias("tree")
+    level = sketches.select("doc_id", "n_shingles", "tokens", trees)
+    level = level.select("doc_id", "n_shingles", "tree", F.explode(children(F.col("tree"))).alias("node"))
+    return materialise(level, "tree-level")
+
+
+def pairs_below(
+    level: DataFrame, sketches: DataFrame, labels: DataFrame
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Branch until the nodes are small.
+
+    Gives the pairs to compare, the documents that branched on at a depth for
+    which the first trees are too few, and the greatest depth.
+    """
+    small, depth, pairs, deep = F.col("n") <= SMALL_NODE, 1, None, None
+    while True:
+        rows = open_nodes(with_components(level, labels))
+        done = small if depth < MAX_DEPTH else F.lit(True)
+        found = pairs_within(rows.where(done))
+        pairs = found if pairs is None else pairs.union(found)
+        large = rows.where(~done).select("doc_id", "n_shingles", "node")
+        if large.isEmpty():
+            return pairs, deep, depth
+        depth += 1
+        if deep is None and trees_needed(depth) > TREES:
+            deep = large.select("doc_id").distinct()
+        onward = F.explode(children(F.col("node"))).alias("node")
+        level = large.join(sketches.select("doc_id", "tokens"), "doc_id").select("doc_id", "n_shingles", onward)
+
+
 def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect every component.
 
@@ -185,37 +245,34 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     The first tree alone connects most copies of large groups. The other trees
     then find what is left: small nodes are compared in full, large ones by
     one document of each component. Large nodes that still hold several
-    components branch on until they are small.
+    components branch on until they are small, and their documents go through
+    further trees if so many branchings could part a pair in all of the first.
     """
-    in_tree = lambda t: lambda node: F.struct(F.lit(t).alias("tree"), node.alias("node"))
-    trees = [F.transform(children(F.lit(t).cast("long")), in_tree(t)) for t in range(TREES)]
-    level = sketches.select("doc_id", "n_shingles", F.explode(F.flatten(F.array(*trees))).alias("at"))
-    level = materialise(level.select("doc_id", "n_shingles", "at.tree", "at.node"), "tree-level")
+    level = tree_level(sketches, 0, TREES)
     first = open_nodes(with_components(level.where("tree = 0").drop("tree"), None))
-    links = confirmed(stars(first).distinct(), docs, sketches)
+    links = confirmed(materialise(stars(first).distinct(), "pairs"), docs, sketches)
 
     small = F.col("n") <= SMALL_NODE
     labels = component_labels(links)
     rows = open_nodes(with_components(level.drop("tree"), labels))
-    pairs = pairs_within(rows.where(small)).union(stars(rows.where(~small)))
-    links = links.union(confirmed(pairs.distinct(), docs, sketches))
+    compared = materialise(pairs_within(rows.where(small)).union(stars(rows.where(~small))).distinct(), "pairs")
+    links = links.union(confirmed(compared, docs, sketches))
 
-    large = rows.where(~small).select("doc_id", "n_shingles", "node")
-    if large.isEmpty():
+    level = rows.where(~small).select("doc_id", "n_shingles", "node")
+    if level.isEmpty():
         return links
-    labels, depth, pairs = component_labels(links), 1, None
-    while not large.isEmpty():
-        if depth > 1:
-            tokens = sketches.select("doc_id", "tokens")
-            onward = F.explode(children(F.col("node"))).alias("node")
-            large = large.join(tokens, "doc_id").select("doc_id", "n_shingles", onward)
-        rows = open_nodes(with_components(large, labels))
-        done = small if depth < MAX_DEPTH else F.lit(True)
-        found = pairs_within(rows.where(done))
-        pairs = found if pairs is None else pairs.union(found)
-        large = rows.where(~done).select("doc_id", "n_shingles", "node")
-        depth += 1
-    return links.union(confirmed(pairs.distinct(), docs, sketches))
+    trees, deep = TREES, None
+    while True:
+        pairs, deeper, depth = pairs_below(level, sketches, component_labels(links))
+        deep = deeper if deep is None else deep
+        pairs = materialise(pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(confirmed(pairs, docs, sketches))
+        if trees_needed(depth) <= trees:
+            return links
+        compared = compared.union(pairs)
+        again = sketches.join(deep, "doc_id", "left_semi")
+        level = tree_level(again, trees, trees_needed(depth)).drop("tree")
+        trees = trees_needed(depth)
 
 
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
