@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from tests.llm.conftest import prose
 from tillroll.llm import language_crf, lexicon_trie, quality
 from tillroll.llm.batches import read_table
+from tillroll.llm.training import held_out, training_texts
+
+GREEK = str.maketrans("abdeilmnorstu", "αβδειλμνορστυ")
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +38,26 @@ def test_languages(tables, odd_docs, no_docs):
     assert language_crf.identify_languages(no_docs).count() == 0
 
 
+def test_rare_labels_are_drawn_and_learned(spark):
+    # Made-up texts: 1 in 200 holds an insult, 1 in 200 is in a language of its own.
+    rows = []
+    for i in range(8000):
+        words = prose(i, 12)
+        if i % 200 == 7:
+            words[3] = "blockhead"
+        text, greek = " ".join(words), i % 200 == 9
+        rows.append((i, text.translate(GREEK) if greek else text, "el" if greek else "xx", int(i % 200 == 7)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    examples, weights = training_texts(docs.select("doc_id", "text"), docs, "toxic", 500)
+    drawn = Counter(toxic for _, toxic in examples)
+    assert drawn[0] == 500 and drawn[1] == docs.where("toxic = 1").where(~held_out()).count()
+    assert weights[1] == 0 and weights[0] > 2
+    toxic = lexicon_trie.score_toxicity(docs.select("doc_id", "text"), docs, training_rows=500)
+    assert {r.doc_id for r in toxic.where("predicted = 1").collect()} == set(range(7, 8000, 200))
+    found = language_crf.identify_languages(docs, training_rows=100).where("lang_pred = 'el'")
+    assert {r.doc_id for r in found.collect()} == set(range(9, 8000, 200))
+
+
 def test_misspelled_and_quoted_terms():
     # Insults made up for the test.
     examples = [(f"you are a gromlik and dumbert number {i}", 1) for i in range(30)]

@@ -22,6 +22,7 @@ from tillroll.llm.wordwise import in_parts
 FEATURE_BITS = 18
 # Words in a chain; a longer text is a row of chains, which all count.
 CHAIN = 32
+# Documents to learn from for each language.
 TRAINING_ROWS = 2_000
 WORDS_DRAWN = 160
 PASSES = 6
@@ -56,6 +57,8 @@ class LanguageField:
         self.languages = languages
         self.weights = np.zeros((1 << FEATURE_BITS, len(languages)), dtype=np.float32)
         self.change = np.zeros((len(languages), len(languages)))
+        # Log odds of each language at the start of a chain.
+        self.start = np.zeros(len(languages))
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
@@ -72,6 +75,7 @@ class LanguageField:
         """Forward-backward. scores: (chains, words, languages). Also gives the summed pair marginals."""
         move, steps = self.transitions(), scores.shape[1]
         lift = np.exp(np.minimum(scores - scores.max(axis=2, keepdims=True), 0))
+        lift[:, 0] *= np.exp(self.start - self.start.max())
         forward, backward = np.empty_like(lift), np.ones_like(lift)
         forward[:, 0] = lift[:, 0] / lift[:, 0].sum(axis=1, keepdims=True)
         for t in range(1, steps):
@@ -176,11 +180,13 @@ def train_field(examples: list[tuple[str, str]], passes: int = PASSES) -> Langua
 def identify_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """lang_pred and its score for every document; `und` and 0 for texts without a letter.
 
-    The field learns from at most `training_rows` documents with a known
+    The field learns from at most `training_rows` documents of each known
     language, none of them held out. Only the text enters a prediction.
     """
     known = docs.select("doc_id", "lang")
-    field = train_field(training_texts(docs.select("doc_id", "text"), known, "lang", training_rows))
+    examples, weights = training_texts(docs.select("doc_id", "text"), known, "lang", training_rows)
+    field = train_field(examples)
+    field.start = np.array([weights[language] for language in field.languages])
 
     def start():
         def work(doc_id, text):

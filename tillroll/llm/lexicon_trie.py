@@ -34,6 +34,7 @@ QUOTED_WEIGHT = 0.3
 # Shorter terms are matched as they are: one edit makes too many other words of them.
 LEAST_FUZZY = 5
 THRESHOLD = 0.5
+# Labelled documents to learn from, for toxic and for clean ones each.
 TRAINING_ROWS = 4_000
 STRETCHES_KEPT = 500_000
 SKETCH_SIZE = 16
@@ -242,8 +243,11 @@ def train_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from at most `training_rows` labelled documents, none of them held out."""
-    model = train_toxicity(training_texts(docs, labels, "toxic", training_rows))
+    """Learn from at most `training_rows` toxic and as many clean documents, none of them held out."""
+    examples, weights = training_texts(docs, labels, "toxic", training_rows)
+    model = train_toxicity(examples)
+    bias, slope, any_term = model.curve
+    model.curve = (bias + weights.get(1, 0.0) - weights.get(0, 0.0), slope, any_term)
     model.store.clear()
     return model
 

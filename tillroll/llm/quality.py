@@ -20,7 +20,7 @@ WIDTH = 5
 FILTERS = 24
 HIDDEN = 12
 HALF_CHUNK = 256
-# Labelled documents to learn from, and chunks drawn from each per pass.
+# Labelled documents to learn from for each of the two labels, and chunks drawn from each per pass.
 TRAINING_ROWS = 3_000
 CHUNKS_DRAWN = 4
 PASSES = 12
@@ -151,10 +151,12 @@ def score_quality(
 ) -> DataFrame:
     """Probability of good quality for every document, NULL texts read as empty.
 
-    The network learns from at most `training_rows` labelled documents, none
-    of them held out. Only the text enters a score.
+    The network learns from at most `training_rows` good and as many bad
+    documents, none of them held out. Only the text enters a score.
     """
-    network = train_network(training_texts(docs, labels, "quality", training_rows))
+    examples, weights = training_texts(docs, labels, "quality", training_rows)
+    network = train_network(examples)
+    network.weights["out_bias"] += np.float32(weights.get(1, 0.0) - weights.get(0, 0.0))
 
     def start():
         def work(doc_id, text):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,18 +13,23 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[str, object]]:
-    """(text, label) of at most `rows` documents, drawn by a hash of their doc_id.
+def training_texts(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int
+) -> tuple[list[tuple[str, object]], dict[object, float]]:
+    """(text, label) of at most `rows` documents for each label value, drawn by a hash of their doc_id.
+
+    A rare value is thus drawn as fully as a common one. The second result
+    gives, by value, the log of labelled rows per drawn row; added to a model's
+    log odds, it restores the shares that the values have in the whole table.
 
     Only ids are drawn over the whole table; then the texts of the few drawn
     ones are fetched. Rows with a NULL label or text take no part.
     """
-    drawn = (
-        labels.where(~held_out() & F.col(label).isNotNull())
-        .select("doc_id", label)
-        .orderBy(F.xxhash64("doc_id"), "doc_id", label)
-        .limit(rows)
-    )
+    known = labels.where(~held_out() & F.col(label).isNotNull()).select("doc_id", label)
+    counts = {row[label]: row["n"] for row in known.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    drawn = known.withColumn("place", place).where(F.col("place") <= rows).drop("place")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     found = texts.orderBy("doc_id", label, "text").select("text", label).collect()
-    return [(row["text"], row[label]) for row in found]
+    weights = {value: math.log(max(1.0, n / rows)) for value, n in counts.items()}
+    return [(row["text"], row[label]) for row in found], weights
