@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import arrow_schema, keyed_text
 from tillroll.session import materialise
 
-# (hash of the content, content, largest doc_id, number of documents)
-Record = tuple[int, str, int, int]
+# (hash of the content, content, largest doc_id if any has one, number of documents)
+Record = tuple[int, str, int | None, int]
 GROUP_SCHEMA = "content_hash bigint, text string, keep_id bigint, group_size bigint"
 TABLE_CHARS = 64_000_000
 FAN_OUT_BITS = 4
@@ -52,7 +52,9 @@ class ContentTable:
         at = self._slot(key, text)
         if (k := self.slots[at]) >= 0:
             _, _, other_id, others = self.records[k]
-            self.records[k] = (key, text, max(keep_id, other_id), n + others)
+            if keep_id is None or (other_id is not None and other_id > keep_id):
+                keep_id = other_id
+            self.records[k] = (key, text, keep_id, n + others)
             return
         self.slots[at] = len(self.records)
         self.records.append(record)
@@ -99,6 +101,10 @@ def _read(file) -> Iterator[Record]:
             return
 
 
+def _batch(records: list[Record], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*records), schema)], schema=schema)
+
+
 def _merge(schema: pa.Schema, table_chars: int, batches: Iterator[pa.RecordBatch]):
     records = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
     out, chars = [], 0
@@ -106,10 +112,10 @@ def _merge(schema: pa.Schema, table_chars: int, batches: Iterator[pa.RecordBatch
         out.append(record)
         chars += len(record[1])
         if chars > 8_000_000 or len(out) == 10_000:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), schema=schema)
+            yield _batch(out, schema)
             out, chars = [], 0
     if out:
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), schema=schema)
+        yield _batch(out, schema)
 
 
 def content_groups(docs: DataFrame, table_chars: int = TABLE_CHARS) -> DataFrame:
@@ -128,7 +134,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 
     Texts are compared as they are; NULL counts as empty. Of equal texts the
     row with the largest doc_id stays (of repeated rows with one doc_id, each
-    is marked as kept).
+    is marked as kept). A row without a doc_id stays only if no equal text has one.
     """
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     groups = content_groups(docs).where("group_size > 1").select(digest, "keep_id", "group_size")
@@ -141,7 +147,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"),
+            F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
     )

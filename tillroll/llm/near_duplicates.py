@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import keyed_text, map_columns
+from tillroll.llm.batches import map_columns, text_id
 from tillroll.llm.components import component_labels
 from tillroll.session import materialise
 
@@ -93,10 +93,11 @@ def minwise_tokens(shingles: np.ndarray) -> bytes:
 def _sketch():
     words = WordHashes()
 
-    def work(doc_id, text):
+    def work(doc_id, text_id, text):
         sets = [shingle_set(t.as_py(), words) for t in text]
         return {
             "doc_id": doc_id,
+            "text_id": text_id,
             "n_shingles": [len(s) for s in sets],
             "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
             "tokens": [minwise_tokens(s) for s in sets],
@@ -108,8 +109,8 @@ def _sketch():
 def _full_sets():
     words = WordHashes()
 
-    def work(doc_id, text):
-        return {"doc_id": doc_id, "shingles": [shingle_set(t.as_py(), words).view(np.int64) for t in text]}
+    def work(text_id, text):
+        return {"text_id": text_id, "shingles": [shingle_set(t.as_py(), words).view(np.int64) for t in text]}
 
     return work
 
@@ -151,16 +152,16 @@ def trees_needed(depth: int) -> int:
     return trees
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, written to a table."""
-    tokens = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
+    tokens = lambda name: sketches.select(F.col("text_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
     both = pairs.join(tokens("a"), "a").join(tokens("b"), "b").select("a", "b", "tokens_a", "tokens_b")
     hopeful = materialise(map_columns(both, "a bigint, b bigint", lambda: _hopeful), "hopeful-pairs")
-    needed = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = hopeful.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     # Always the same join, so that costs grow evenly: texts are shuffled, never broadcast ids.
-    texts = keyed_text(docs).join(needed.hint("merge"), "doc_id", "left_semi")
-    sets = materialise(map_columns(texts, "doc_id bigint, shingles array<bigint>", _full_sets), "shingle-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    texts = texts.join(needed.hint("merge"), "text_id", "left_semi").dropDuplicates(["text_id"])
+    sets = materialise(map_columns(texts, "text_id bigint, shingles array<bigint>", _full_sets), "shingle-sets")
+    side = lambda name: sets.select(F.col("text_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     links = hopeful.join(side("a"), "a").join(side("b"), "b").where(100 * common >= THRESHOLD_PERCENT * union)
@@ -168,18 +169,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFra
 
 
 def with_components(level: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Rows (doc_id, node) with each document's component so far, at first itself."""
+    """Rows (text_id, node) with each document's component so far, at first itself."""
     if labels is None:
-        return level.withColumn("component", F.col("doc_id"))
-    known = level.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return known.withColumn("component", F.coalesce("component", "doc_id"))
+        return level.withColumn("component", F.col("text_id"))
+    known = level.join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
+    return known.withColumn("component", F.coalesce("component", "text_id"))
 
 
 def open_nodes(level: DataFrame) -> DataFrame:
     """Rows of the nodes that hold more than one component, with the node's size and pivot."""
     nodes = level.groupBy("node").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("doc_id", "component")).alias("pivot"),
+        F.min(F.struct("text_id", "component")).alias("pivot"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
@@ -191,7 +192,7 @@ def pairs_within(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of a node's documents that are not connected yet and whose sizes allow a link."""
     side = lambda name: rows.select(
         "node",
-        F.col("doc_id").alias(name),
+        F.col("text_id").alias(name),
         F.col("component").alias(f"of_{name}"),
         F.col("n_shingles").alias(f"n_{name}"),
     )
@@ -202,15 +203,15 @@ def pairs_within(rows: DataFrame) -> DataFrame:
 
 def stars(rows: DataFrame) -> DataFrame:
     """Pairs of a node's smallest document with one document of each other component."""
-    heads = rows.groupBy("node", "component", "pivot").agg(F.min("doc_id").alias("b"))
-    return heads.where("component != pivot.component").select(F.col("pivot.doc_id").alias("a"), "b")
+    heads = rows.groupBy("node", "component", "pivot").agg(F.min("text_id").alias("b"))
+    return heads.where("component != pivot.component").select(F.col("pivot.text_id").alias("a"), "b")
 
 
 def tree_level(sketches: DataFrame, first: int, end: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, tree, node) of the nodes below the roots of trees first to end - 1."""
+    """Rows (text_id, n_shingles, tree, node) of the nodes below the roots of trees first to end - 1."""
     trees = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long"))).alias("tree")
-    level = sketches.select("doc_id", "n_shingles", "tokens", trees)
-    level = level.select("doc_id", "n_shingles", "tree", F.explode(children(F.col("tree"))).alias("node"))
+    level = sketches.select("text_id", "n_shingles", "tokens", trees)
+    level = level.select("text_id", "n_shingles", "tree", F.explode(children(F.col("tree"))).alias("node"))
     return materialise(level, "tree-level")
 
 
@@ -228,20 +229,20 @@ def pairs_below(
         done = small if depth < MAX_DEPTH else F.lit(True)
         found = pairs_within(rows.where(done))
         pairs = found if pairs is None else pairs.union(found)
-        large = rows.where(~done).select("doc_id", "n_shingles", "node")
+        large = rows.where(~done).select("text_id", "n_shingles", "node")
         if large.isEmpty():
             return pairs, deep, depth
         depth += 1
         if deep is None and trees_needed(depth) > TREES:
-            deep = large.select("doc_id").distinct()
+            deep = large.select("text_id").distinct()
         onward = F.explode(children(F.col("node"))).alias("node")
-        level = large.join(sketches.select("doc_id", "tokens"), "doc_id").select("doc_id", "n_shingles", onward)
+        level = large.join(sketches.select("text_id", "tokens"), "text_id").select("text_id", "n_shingles", onward)
 
 
-def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect every component.
 
-    sketches: doc_id, n_shingles and tokens of documents with distinct, non-empty sets.
+    sketches: text_id, n_shingles and tokens of documents with distinct, non-empty sets.
     The first tree alone connects most copies of large groups. The other trees
     then find what is left: small nodes are compared in full, large ones by
     one document of each component. Large nodes that still hold several
@@ -250,15 +251,15 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     level = tree_level(sketches, 0, TREES)
     first = open_nodes(with_components(level.where("tree = 0").drop("tree"), None))
-    links = confirmed(materialise(stars(first).distinct(), "pairs"), docs, sketches)
+    links = confirmed(materialise(stars(first).distinct(), "pairs"), texts, sketches)
 
     small = F.col("n") <= SMALL_NODE
     labels = component_labels(links)
     rows = open_nodes(with_components(level.drop("tree"), labels))
     compared = materialise(pairs_within(rows.where(small)).union(stars(rows.where(~small))).distinct(), "pairs")
-    links = links.union(confirmed(compared, docs, sketches))
+    links = links.union(confirmed(compared, texts, sketches))
 
-    level = rows.where(~small).select("doc_id", "n_shingles", "node")
+    level = rows.where(~small).select("text_id", "n_shingles", "node")
     if level.isEmpty():
         return links
     trees, deep = TREES, None
@@ -266,45 +267,53 @@ def near_duplicate_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs, deeper, depth = pairs_below(level, sketches, component_labels(links))
         deep = deeper if deep is None else deep
         pairs = materialise(pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(confirmed(pairs, docs, sketches))
+        links = links.union(confirmed(pairs, texts, sketches))
         if trees_needed(depth) <= trees:
             return links
         compared = compared.union(pairs)
-        again = sketches.join(deep, "doc_id", "left_semi")
+        again = sketches.join(deep, "text_id", "left_semi")
         level = tree_level(again, trees, trees_needed(depth)).drop("tree")
         trees = trees_needed(depth)
 
 
-def mark_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: its number of shingles, its component, and whether it stays.
-
-    A component's id is its smallest doc_id, and that document stays. Texts
-    without words (NULL, empty or blank) are components of their own. Repeated
-    rows of one doc_id are one document if their texts are equal.
-    """
-    schema = "doc_id bigint, n_shingles bigint, set_digest binary, tokens binary"
-    sketches = materialise(map_columns(keyed_text(docs), schema, _sketch), "sketches")
+def marked_rows(docs: DataFrame) -> DataFrame:
+    """The rows of mark_near_duplicates, with their text_id."""
+    rows = docs.select("doc_id", text_id(docs).alias("text_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    schema = "doc_id bigint, text_id bigint, n_shingles bigint, set_digest binary, tokens binary"
+    sketches = materialise(map_columns(rows, schema, _sketch), "sketches")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id").alias("first")
     classes = (
         sketches.where("n_shingles > 0")
         .groupBy("set_digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("first"))
-        .select("set_digest", "first.*")
+        .agg(F.min(F.struct(place, "n_shingles", "tokens")).alias("least"))
+        .select("set_digest", "least.*")
+        .withColumn("text_id", F.col("first.text_id"))
     )
     classes = materialise(classes, "shingle-classes")
-    links = near_duplicate_links(docs, classes)
-    first = classes.select("set_digest", F.col("doc_id").alias("first_id"))
-    labels = component_labels(links).withColumnRenamed("id", "first_id")
-    first = first.join(labels, "first_id", "left").select(
-        "set_digest", F.coalesce("component", "first_id").alias("first_id")
-    )
-    component = F.coalesce("first_id", "doc_id")
-    return (
-        sketches.select("doc_id", "n_shingles", "set_digest")
-        .join(first, "set_digest", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    links = near_duplicate_links(rows.select("text_id", "text"), classes.drop("first", "set_digest"))
+    labels = component_labels(links).withColumnRenamed("id", "text_id")
+    linked = materialise(classes.select("text_id", "first").join(labels, "text_id"), "linked-classes")
+    least = materialise(linked.groupBy("component").agg(F.min("first").alias("least")), "components")
+    linked = linked.join(least, "component").select("text_id", "least")
+    first = classes.join(linked, "text_id", "left").select("set_digest", F.coalesce("least", "first").alias("first"))
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    kept = F.coalesce(F.col("first.text_id") == F.col("text_id"), F.lit(True))
+    return sketches.join(first, "set_digest", "left").select(
+        "doc_id", "text_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
     )
 
 
+def mark_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: its number of shingles, its component, and whether it stays.
+
+    A component's id is its smallest doc_id, and that document stays; one
+    without a doc_id stays only if the whole component has none. Texts
+    without words (NULL, empty or blank) are components of their own. Repeated
+    rows of one doc_id are one document if their texts are equal.
+    """
+    return marked_rows(docs).drop("text_id")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one of each component, with all their columns."""
     dropped = mark_near_duplicates(docs).where("not kept").select("doc_id")
