@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillroll
+from tillroll.session import materialise
 
 # Send the library's functions to the executors whole, so that it need not be installed there.
 cloudpickle.register_pickle_by_value(tillroll)
@@ -37,6 +38,22 @@ def text_id(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit("")))
 
 
+def marked_to_stay(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of docs that are marked as kept, with all their columns.
+
+    marked: doc_id, text_id and kept of every row. Rows are told apart by
+    doc_id and text together; of rows that repeat both, one stays.
+    """
+    rows = marked.groupBy("doc_id", "text_id").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    rows = materialise(rows.where("not kept or n > 1"), "dropped-documents")
+    same = lambda other: docs["doc_id"].eqNullSafe(other["doc_id"]) & (text_id(docs) == other["text_id"])
+    stay, repeated = docs.join(rows, same(rows), "left_anti"), rows.where("kept")
+    if repeated.isEmpty():
+        return stay
+    repeated = docs.join(repeated, same(repeated), "left_semi").withColumn("_text_id", text_id(docs))
+    return stay.union(repeated.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id"))
+
+
 def map_columns(
     df: DataFrame, schema: str, start: Callable[[], Callable[..., dict[str, list]]]
 ) -> DataFrame:

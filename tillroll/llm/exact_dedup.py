@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import arrow_schema, keyed_text
+from tillroll.llm.batches import arrow_schema, keyed_text, marked_to_stay, text_id
 from tillroll.session import materialise
 
 # (hash of the content, content, largest doc_id if any has one, number of documents)
@@ -129,22 +129,18 @@ def content_groups(docs: DataFrame, table_chars: int = TABLE_CHARS) -> DataFrame
     return local.repartition("content_hash").mapInArrow(merge, GROUP_SCHEMA)
 
 
-def mark_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row per document: the group's keep_id and size, and whether this row stays.
-
-    Texts are compared as they are; NULL counts as empty. Of equal texts the
-    row with the largest doc_id stays (of repeated rows with one doc_id, each
-    is marked as kept). A row without a doc_id stays only if no equal text has one.
-    """
+def marked_rows(docs: DataFrame) -> DataFrame:
+    """The rows of mark_exact_copies, with their text_id."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     groups = content_groups(docs).where("group_size > 1").select(digest, "keep_id", "group_size")
     groups = materialise(groups, "copy-groups")
+    keyed = keyed_text(docs)
     return (
-        keyed_text(docs)
-        .select("doc_id", digest)
+        keyed.select("doc_id", text_id(keyed).alias("text_id"), digest)
         .join(groups, "digest", "left")
         .select(
             "doc_id",
+            "text_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
             F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
@@ -153,8 +149,16 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def mark_exact_copies(docs: DataFrame) -> DataFrame:
+    """One row per document: the group's keep_id and size, and whether this row stays.
+
+    Texts are compared as they are; NULL counts as empty. Of equal texts the
+    row with the largest doc_id stays (of repeated rows with one doc_id, each
+    is marked as kept). A row without a doc_id stays only if no equal text has one.
+    """
+    return marked_rows(docs).drop("text_id")
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = mark_exact_copies(docs).where("not kept").select("doc_id")
-    dropped = materialise(dropped, "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents that stay, one of each text, with all their columns."""
+    return marked_to_stay(docs, marked_rows(docs))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_columns, text_id
+from tillroll.llm.batches import map_columns, marked_to_stay, text_id
 from tillroll.llm.components import component_labels
 from tillroll.session import materialise
 
@@ -316,6 +316,4 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one of each component, with all their columns."""
-    dropped = mark_near_duplicates(docs).where("not kept").select("doc_id")
-    dropped = materialise(dropped, "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return marked_to_stay(docs, marked_rows(docs))
