@@ -17,14 +17,20 @@ def prose(seed: int, words: int) -> list[str]:
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    """NULL, empty, blank and very long texts, a repeated row, rows without an id, and columns with clashing names."""
+    """NULL, empty, blank and very long texts, a repeated row, and columns with clashing names."""
     rows = [(i, text, "en", "s", "x", 1) for i, text in enumerate(ODD_TEXTS)]
     rows += [rows[3], (100, "a", None, None, None, None)]
-    rows += [(None, "a", "en", "s", "x", 1), (None, "no id", "en", "s", "x", 1), (None, "no id", "en", "s", "x", 1)]
     schema = "doc_id long, text string, lang string, source string, tokens string, node int"
     return spark.createDataFrame(rows, schema)
 
 
+@pytest.fixture(scope="session")
+def unnamed_docs(spark, odd_docs):
+    """The odd rows, and three rows without an id."""
+    rows = [(None, text, "en", "s", "x", 1) for text in ("a", "no id", "no id")]
+    return odd_docs.union(spark.createDataFrame(rows, odd_docs.schema))
+
+
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return odd_docs.limit(0)
