@@ -26,9 +26,13 @@ def training_texts(
     ones are fetched. Rows with a NULL label or text take no part.
     """
     known = labels.where(~held_out() & F.col(label).isNotNull()).select("doc_id", label)
-    counts = {row[label]: row["n"] for row in known.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    shares = known.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    counts = {row[label]: row["n"] for row in shares.collect()}
+    # Hashes are spread evenly, so the lowest ones of a common value are found without sorting all its rows.
+    low = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < 4.0 * rows / F.col("n")
     place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = known.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    likely = known.join(F.broadcast(shares), label).where(low).select("doc_id", label)
+    drawn = likely.withColumn("place", place).where(F.col("place") <= rows).drop("place")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     found = texts.orderBy("doc_id", label, "text").select("text", label).collect()
     weights = {value: math.log(max(1.0, n / rows)) for value, n in counts.items()}
