@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Hashable, Iterator
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +22,17 @@ from tillroll.session import materialise
 cloudpickle.register_pickle_by_value(tillroll)
 
 
+def keep_in_worker(name: Hashable, make: Callable[[], Any]) -> Any:
+    """One object per name for the life of a Python worker, made on first use.
+
+    The library's own globals end with each task, since it travels by value.
+    """
+    kept = vars(sys.modules.setdefault("_tillroll_worker", ModuleType("_tillroll_worker"))).setdefault("kept", {})
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -15,6 +15,7 @@ from tillroll.llm import (
     packing,
     quality,
     secret_scan,
+    token_alignment,
     token_counts,
     vector_search,
 )
@@ -76,3 +77,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return lexicon_trie.score_toxicity(docs, labels)
+
+
+def token_alignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer align on every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_documents(
+        docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
