@@ -30,11 +30,11 @@ from tillroll.llm.bpe_trie import byte_letters
 from tillroll.llm.wordwise import in_parts
 from tillroll.session import materialise
 
-# One row per block of texts. words: the stretch number of every stretch of every text in turn;
-# word_links and n_word_links: the numbers of the id pairs that each stretch links.
+# One row per block of texts. words: the number of every stretch of every text in turn; word_links
+# and n_word_links: the numbers of the id pairs that each of the block's own stretches links.
 BLOCK_SCHEMA = """block bigint, doc_id array<bigint>, n_words array<int>, n_a array<bigint>,
     n_b array<bigint>, n_groups array<bigint>, groups_sha256 array<string>, words binary,
-    word_links binary, n_word_links binary, pair array<bigint>, n_docs array<int>"""
+    n_own_words int, n_word_links binary, word_links binary, pair array<bigint>, n_docs array<int>"""
 RESULT_SCHEMA = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint,
     n_best bigint, count_sum bigint, groups_sha256 string"""
 GROUPS_SCHEMA = "doc_id bigint, token_groups string"
@@ -44,7 +44,9 @@ BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 SPACE_RUN = re.compile(r"\s |\0")
 WORD_END = re.compile(r"(?<=\S)(?= )")
 # Aligned stretches held per worker; a full store is emptied, which costs time but never a result.
-STORE_SIZE = 400_000
+STORE_SIZE = 250_000
+# Characters of text in a block. Larger blocks repeat fewer links, but take more memory.
+BLOCK_CHARS = 2_000_000
 
 
 def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +221,7 @@ def aligner(a_file: str, b_file: str) -> StretchAligner:
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums over consecutive runs of the given sizes, empty runs included."""
     running = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
-    ends = np.cumsum(sizes)
+    ends = np.cumsum(sizes, dtype=np.int64)
     return running[ends] - running[ends - sizes]
 
 
@@ -229,6 +231,16 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in two bytes each, or four if one needs them."""
+    return numbers.astype(np.uint16 if numbers.max(initial=0) < 1 << 16 else np.uint32).tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The n numbers of packed data."""
+    return np.frombuffer(data, np.uint16 if len(data) == 2 * n else np.uint32)
+
+
 def block_of(known: StretchAligner, texts: list[str]) -> dict:
     """Everything about a block of texts but its number and doc_ids."""
     words, n_words = known.cut_texts(texts)
@@ -249,9 +261,10 @@ def block_of(known: StretchAligner, texts: list[str]) -> dict:
         "n_b": n_b,
         "n_groups": n_groups,
         "groups_sha256": digests,
-        "words": words.astype(np.int32).tobytes(),
-        "word_links": links.astype(np.int32).tobytes(),
-        "n_word_links": n_links.astype(np.int32).tobytes(),
+        "words": packed(words),
+        "n_own_words": len(own),
+        "n_word_links": packed(n_links),
+        "word_links": packed(links),
         "pair": pair,
         "n_docs": documents_with(links, n_links, words, n_words, len(pair)),
     }
@@ -274,7 +287,7 @@ def _start_blocks(a_file: str, b_file: str):
 
     def work(doc_id, text):
         rows, doc_ids = [], doc_id.to_pylist()
-        for part in in_parts(text.to_pylist()):
+        for part in in_parts(text.to_pylist(), BLOCK_CHARS):
             rows.append(block_of(known, part) | {"block": next(numbers), "doc_id": doc_ids[: len(part)]})
             doc_ids = doc_ids[len(part) :]
         return {name: [row[name] for row in rows] for name in rows[0]}
@@ -309,7 +322,7 @@ def link_counts(blocks: DataFrame) -> DataFrame:
 
 
 def _sum_links():
-    def work(found, doc_id, n_words, n_a, n_b, n_groups, groups_sha256, words, word_links, n_word_links):
+    def work(found, doc_id, n_words, n_a, n_b, n_groups, groups_sha256, words, n_own_words, n_word_links, word_links):
         out = {name: [] for name in ("n_links", "n_best", "count_sum")}
         for row, pairs in enumerate(found):
             pairs = pairs.values
@@ -319,9 +332,9 @@ def _sum_links():
                 n[at] = pairs.field("n").to_numpy()
                 best[at] = pairs.field("is_best").to_numpy(zero_copy_only=False)
             texts = n_words[row].values.to_numpy()
-            word = np.frombuffer(words[row].as_py(), np.int32)
-            links = np.frombuffer(word_links[row].as_py(), np.int32)
-            sizes = np.frombuffer(n_word_links[row].as_py(), np.int32)
+            word = unpacked(words[row].as_py(), texts.sum())
+            sizes = unpacked(n_word_links[row].as_py(), n_own_words[row].as_py())
+            links = unpacked(word_links[row].as_py(), sizes.sum())
             for name, per_word in (("n_links", sizes), ("n_best", sums(best[links], sizes)), ("count_sum", sums(n[links], sizes))):
                 out[name].append(sums(per_word[word], texts))
         kept = dict(doc_id=doc_id, n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=groups_sha256)
