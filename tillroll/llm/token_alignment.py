@@ -21,6 +21,7 @@ from functools import partial
 from itertools import chain, count
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +31,10 @@ from tillroll.llm.bpe_trie import byte_letters
 from tillroll.llm.wordwise import in_parts
 from tillroll.session import materialise
 
-# One row per block of texts. words: the number of every stretch of every text in turn; word_links
-# and n_word_links: the numbers of the id pairs that each of the block's own stretches links.
-BLOCK_SCHEMA = """block bigint, doc_id array<bigint>, n_words array<int>, n_a array<bigint>,
-    n_b array<bigint>, n_groups array<bigint>, groups_sha256 array<string>, words binary,
-    n_own_words int, n_word_links binary, word_links binary, pair array<bigint>, n_docs array<int>"""
+# Each block of texts has a row per text and a row per linked id pair. words: the numbers of the
+# text's stretches, or of the stretches in which the pair is linked, among the block's own.
+BLOCK_SCHEMA = """block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string,
+    pair bigint, n_docs bigint, words binary, n_words bigint"""
 RESULT_SCHEMA = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint,
     n_best bigint, count_sum bigint, groups_sha256 string"""
 GROUPS_SCHEMA = "doc_id bigint, token_groups string"
@@ -44,7 +44,8 @@ BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 SPACE_RUN = re.compile(r"\s |\0")
 WORD_END = re.compile(r"(?<=\S)(?= )")
 # Aligned stretches held per worker; a full store is emptied, which costs time but never a result.
-STORE_SIZE = 250_000
+STORE_SIZE = 200_000
+LEARNT_AT_ONCE = 20_000
 # Characters of text in a block. Larger blocks repeat fewer links, but take more memory.
 BLOCK_CHARS = 2_000_000
 
@@ -195,9 +196,9 @@ class StretchAligner:
         cut = [stretches(" " + text) if text else [] for text in texts]
         if len(self.number) > STORE_SIZE:
             self.forget()
-        new = set(chain.from_iterable(cut)) - self.number.keys()
-        if new:
-            self.learn(list(new))
+        new = list(set(chain.from_iterable(cut)) - self.number.keys())
+        for start in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new[start : start + LEARNT_AT_ONCE])
         words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
         n_words = np.fromiter(map(len, cut), np.int64)
         void = self.sizes[words, 0] == 0
@@ -231,18 +232,24 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers in two bytes each, or four if one needs them."""
-    return numbers.astype(np.uint16 if numbers.max(initial=0) < 1 << 16 else np.uint32).tobytes()
+def byte_runs(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of the given sizes as one binary value each.
+
+    Whole numbers take two bytes each, or all four if one needs them.
+    """
+    data = numbers.astype(np.uint16 if numbers.max(initial=0) < 1 << 16 else np.uint32)
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32) * data.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    """The n numbers of packed data."""
+def read_runs(values: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of byte_runs, one run after the other."""
+    data, n = b"".join(values.to_pylist()), sizes.sum()
     return np.frombuffer(data, np.uint16 if len(data) == 2 * n else np.uint32)
 
 
-def block_of(known: StretchAligner, texts: list[str]) -> dict:
-    """Everything about a block of texts but its number and doc_ids."""
+def block_of(known: StretchAligner, doc_ids: pa.Array, texts: list[str]) -> pa.Table:
+    """The rows of a block of texts."""
     words, n_words = known.cut_texts(texts)
     n_a, n_b, n_groups = (sums(known.sizes[words, k], n_words) for k in range(3))
     written = [known.written[word] for word in words.tolist()]
@@ -255,19 +262,13 @@ def block_of(known: StretchAligner, texts: list[str]) -> dict:
     first = np.cumsum(n_links) - n_links
     pair, links = np.unique(known.links[runs(first[own], n_links[own])], return_inverse=True)
     n_links = n_links[own]
-    return {
-        "n_words": n_words.astype(np.int32),
-        "n_a": n_a,
-        "n_b": n_b,
-        "n_groups": n_groups,
-        "groups_sha256": digests,
-        "words": packed(words),
-        "n_own_words": len(own),
-        "n_word_links": packed(n_links),
-        "word_links": packed(links),
-        "pair": pair,
-        "n_docs": documents_with(links, n_links, words, n_words, len(pair)),
-    }
+    linked_in = np.repeat(np.arange(len(own)), n_links)[np.argsort(links, kind="stable")]
+    times = np.bincount(links, minlength=len(pair))
+    n_docs = documents_with(links, n_links, words, n_words, len(pair))
+    of_texts = dict(doc_id=doc_ids, n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=digests)
+    of_texts |= dict(words=byte_runs(words, n_words), n_words=n_words)
+    of_pairs = dict(pair=pair, n_docs=n_docs, words=byte_runs(linked_in, times), n_words=times)
+    return pa.concat_tables([pa.table(of_texts), pa.table(of_pairs)], promote_options="default")
 
 
 def documents_with(links, n_links, words, n_words, n_pairs: int, texts_at_once: int = 256) -> np.ndarray:
@@ -286,11 +287,13 @@ def _start_blocks(a_file: str, b_file: str):
     known, numbers = aligner(a_file, b_file), count(TaskContext.get().partitionId() << 32)
 
     def work(doc_id, text):
-        rows, doc_ids = [], doc_id.to_pylist()
-        for part in in_parts(text.to_pylist(), BLOCK_CHARS):
-            rows.append(block_of(known, part) | {"block": next(numbers), "doc_id": doc_ids[: len(part)]})
-            doc_ids = doc_ids[len(part) :]
-        return {name: [row[name] for row in rows] for name in rows[0]}
+        blocks, done = [], 0
+        for part in in_parts((t.as_py() for t in text), BLOCK_CHARS):
+            rows = block_of(known, doc_id[done : done + len(part)], part)
+            done += len(part)
+            blocks.append(rows.append_column("block", pa.repeat(next(numbers), len(rows))))
+        rows = pa.concat_tables(blocks).combine_chunks()
+        return {name: rows[name].combine_chunks() for name in rows.column_names}
 
     return work
 
@@ -299,7 +302,8 @@ def _start_groups(a_file: str, b_file: str):
     known = aligner(a_file, b_file)
 
     def work(doc_id, text):
-        return {"doc_id": doc_id, "token_groups": [g for part in in_parts(text.to_pylist()) for g in known.groups(part)]}
+        parts = in_parts(text.to_pylist(), BLOCK_CHARS)
+        return {"doc_id": doc_id, "token_groups": [*chain.from_iterable(map(known.groups, parts))]}
 
     return work
 
@@ -315,32 +319,20 @@ def link_counts(blocks: DataFrame) -> DataFrame:
     Columns: pair (A's id in the upper 32 bits, B's in the lower), n, is_best
     (no other pair of this A id is linked in more texts).
     """
-    pairs = blocks.select(F.explode(F.arrays_zip("pair", "n_docs")).alias("p")).select("p.*")
-    counts = pairs.groupBy("pair").agg(F.sum("n_docs").alias("n"))
+    counts = blocks.where("pair is not null").groupBy("pair").agg(F.sum("n_docs").alias("n"))
     same_a = Window.partitionBy(F.shiftright("pair", 32))  # at most B's vocabulary
     return counts.withColumn("is_best", F.col("n") == F.max("n").over(same_a))
 
 
-def _sum_links():
-    def work(found, doc_id, n_words, n_a, n_b, n_groups, groups_sha256, words, n_own_words, n_word_links, word_links):
-        out = {name: [] for name in ("n_links", "n_best", "count_sum")}
-        for row, pairs in enumerate(found):
-            pairs = pairs.values
-            at = pairs.field("at").to_numpy() if pairs else []
-            n, best = np.zeros((2, len(at)), np.int64)
-            if len(at):
-                n[at] = pairs.field("n").to_numpy()
-                best[at] = pairs.field("is_best").to_numpy(zero_copy_only=False)
-            texts = n_words[row].values.to_numpy()
-            word = unpacked(words[row].as_py(), texts.sum())
-            sizes = unpacked(n_word_links[row].as_py(), n_own_words[row].as_py())
-            links = unpacked(word_links[row].as_py(), sizes.sum())
-            for name, per_word in (("n_links", sizes), ("n_best", sums(best[links], sizes)), ("count_sum", sums(n[links], sizes))):
-                out[name].append(sums(per_word[word], texts))
-        kept = dict(doc_id=doc_id, n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=groups_sha256)
-        return {name: np.concatenate(v) for name, v in out.items()} | {name: v.flatten() for name, v in kept.items()}
-
-    return work
+def _sum_links(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Each text's sums over its links, from the counts of its block's pairs."""
+    n_words, times = texts["n_words"].to_numpy(), pairs["times"].to_numpy()
+    words, linked_in = read_runs(texts["words"], n_words), read_runs(pairs["linked_in"], times)
+    out = texts.select(["doc_id", "n_a", "n_b", "n_groups"])
+    for name, value in (("n_links", np.ones(len(pairs))), ("n_best", pairs["is_best"]), ("count_sum", pairs["n"])):
+        of_word = np.bincount(linked_in, np.repeat(np.asarray(value, float), times), words.max(initial=0) + 1)
+        out = out.append_column(name, pa.array(sums(of_word[words], n_words)))
+    return out.append_column("groups_sha256", texts["groups_sha256"])
 
 
 def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -360,9 +352,7 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     start = partial(_start_blocks, a_file, b_file)
     blocks = materialise(map_columns(keyed_text(docs), BLOCK_SCHEMA, start), "aligned-blocks")
-    entries = blocks.select("block", F.posexplode("pair").alias("at", "pair"))
-    found = entries.join(link_counts(blocks), "pair").groupBy("block").agg(
-        F.collect_list(F.struct("at", "n", "is_best")).alias("found")  # at most a block's own links
-    )
-    kept = [c for c in blocks.columns if c not in ("block", "pair", "n_docs")]
-    return map_columns(blocks.join(found, "block", "left").select("found", *kept), RESULT_SCHEMA, _sum_links)
+    texts = blocks.where("pair is null").drop("pair", "n_docs")
+    linked = {"block": "of_block", "words": "linked_in", "n_words": "times"}
+    pairs = blocks.select("pair", *linked).withColumnsRenamed(linked).join(link_counts(blocks), "pair")
+    return texts.groupBy("block").cogroup(pairs.groupBy("of_block")).applyInArrow(_sum_links, RESULT_SCHEMA)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -99,7 +99,7 @@ class WordwiseEncoder:
         return [next(whole) if ids is None else b"".join(ids) for ids in found]
 
 
-def in_parts(texts: list[str], chars: int = 4_000_000):
+def in_parts(texts: Iterable[str], chars: int = 4_000_000):
     """Cut a batch into runs of about `chars` characters, to bound what is split at once."""
     part, size = [], 0
     for text in texts:
