@@ -31,10 +31,10 @@ from tillroll.llm.bpe_trie import byte_letters
 from tillroll.llm.wordwise import in_parts
 from tillroll.session import materialise
 
-# Each block of texts has a row per text and a row per linked id pair. words: the numbers of the
-# text's stretches, or of the stretches in which the pair is linked, among the block's own.
+# Each block of texts has a row per text and a row per id pair that they link. links: the numbers of
+# the text's distinct pairs among the block's own; times: how often the text links each.
 BLOCK_SCHEMA = """block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string,
-    pair bigint, n_docs bigint, words binary, n_words bigint"""
+    links binary, times binary, n_pairs bigint, number bigint, pair bigint, n_docs bigint"""
 RESULT_SCHEMA = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint,
     n_best bigint, count_sum bigint, groups_sha256 string"""
 GROUPS_SCHEMA = "doc_id bigint, token_groups string"
@@ -233,19 +233,16 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def byte_runs(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive runs of the given sizes as one binary value each.
-
-    Whole numbers take two bytes each, or all four if one needs them.
-    """
-    data = numbers.astype(np.uint16 if numbers.max(initial=0) < 1 << 16 else np.uint32)
+    """Consecutive runs of the given sizes as one binary value each, in the fewest bytes that fit all."""
+    data = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32) * data.itemsize
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
 def read_runs(values: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of byte_runs, one run after the other."""
-    data, n = b"".join(values.to_pylist()), sizes.sum()
-    return np.frombuffer(data, np.uint16 if len(data) == 2 * n else np.uint32)
+    data = b"".join(values.to_pylist())
+    return np.frombuffer(data, f"u{len(data) // max(sizes.sum(), 1) or 1}")
 
 
 def block_of(known: StretchAligner, doc_ids: pa.Array, texts: list[str]) -> pa.Table:
@@ -257,32 +254,19 @@ def block_of(known: StretchAligner, doc_ids: pa.Array, texts: list[str]) -> pa.T
         hashlib.sha256(";".join(written[end - n : end]).encode()).hexdigest() if n else ""
         for end, n in zip(np.cumsum(n_words).tolist(), n_words.tolist())
     ]
-    own, words = np.unique(words, return_inverse=True)  # from here on, numbers within the block
     n_links = known.sizes[:, 3]
     first = np.cumsum(n_links) - n_links
-    pair, links = np.unique(known.links[runs(first[own], n_links[own])], return_inverse=True)
-    n_links = n_links[own]
-    linked_in = np.repeat(np.arange(len(own)), n_links)[np.argsort(links, kind="stable")]
-    times = np.bincount(links, minlength=len(pair))
-    n_docs = documents_with(links, n_links, words, n_words, len(pair))
+    pair, links = np.unique(known.links[runs(first[words], n_links[words])], return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), sums(n_links[words], n_words))
+    found, times = np.unique(text * len(pair) + links, return_counts=True)
+    text, links = np.divmod(found, max(len(pair), 1))
+    n_pairs = np.bincount(text, minlength=len(texts))
     of_texts = dict(doc_id=doc_ids, n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=digests)
-    of_texts |= dict(words=byte_runs(words, n_words), n_words=n_words)
-    of_pairs = dict(pair=pair, n_docs=n_docs, words=byte_runs(linked_in, times), n_words=times)
+    of_texts |= dict(links=byte_runs(links, n_pairs), times=byte_runs(times, n_pairs), n_pairs=n_pairs)
+    of_pairs = dict(number=np.arange(len(pair)), pair=pair, n_docs=np.bincount(links, minlength=len(pair)))
     return pa.concat_tables([pa.table(of_texts), pa.table(of_pairs)], promote_options="default")
 
 
-def documents_with(links, n_links, words, n_words, n_pairs: int, texts_at_once: int = 256) -> np.ndarray:
-    """How many of the block's texts link each id pair."""
-    first, ends, found = np.cumsum(n_links) - n_links, np.cumsum(n_words), np.zeros(n_pairs, np.int32)
-    for text in range(0, len(n_words), texts_at_once):
-        sizes = n_words[text : text + texts_at_once]
-        own = words[ends[text] - n_words[text] : ends[text] + sizes[1:].sum()]
-        seen = np.zeros((len(sizes), n_pairs), bool)
-        seen[np.repeat(np.arange(len(sizes)), sums(n_links[own], sizes)), links[runs(first[own], n_links[own])]] = True
-        found += seen.sum(axis=0, dtype=np.int32)
-    return found
-
-
 def _start_blocks(a_file: str, b_file: str):
     known, numbers = aligner(a_file, b_file), count(TaskContext.get().partitionId() << 32)
 
@@ -325,13 +309,14 @@ def link_counts(blocks: DataFrame) -> DataFrame:
 
 
 def _sum_links(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Each text's sums over its links, from the counts of its block's pairs."""
-    n_words, times = texts["n_words"].to_numpy(), pairs["times"].to_numpy()
-    words, linked_in = read_runs(texts["words"], n_words), read_runs(pairs["linked_in"], times)
+    """Each text's sums over its links, from the corpus-wide counts of its block's pairs."""
+    n_pairs = texts["n_pairs"].to_numpy()
+    links, times = read_runs(texts["links"], n_pairs), read_runs(texts["times"], n_pairs)
+    n, best = np.zeros((2, len(pairs)), np.int64)
+    n[pairs["number"]], best[pairs["number"]] = pairs["n"], pairs["is_best"]
     out = texts.select(["doc_id", "n_a", "n_b", "n_groups"])
-    for name, value in (("n_links", np.ones(len(pairs))), ("n_best", pairs["is_best"]), ("count_sum", pairs["n"])):
-        of_word = np.bincount(linked_in, np.repeat(np.asarray(value, float), times), words.max(initial=0) + 1)
-        out = out.append_column(name, pa.array(sums(of_word[words], n_words)))
+    for name, value in (("n_links", times), ("n_best", times * best[links]), ("count_sum", times * n[links])):
+        out = out.append_column(name, pa.array(sums(value, n_pairs)))
     return out.append_column("groups_sha256", texts["groups_sha256"])
 
 
@@ -352,7 +337,7 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     start = partial(_start_blocks, a_file, b_file)
     blocks = materialise(map_columns(keyed_text(docs), BLOCK_SCHEMA, start), "aligned-blocks")
-    texts = blocks.where("pair is null").drop("pair", "n_docs")
-    linked = {"block": "of_block", "words": "linked_in", "n_words": "times"}
-    pairs = blocks.select("pair", *linked).withColumnsRenamed(linked).join(link_counts(blocks), "pair")
+    texts = blocks.where("pair is null").drop("number", "pair", "n_docs")
+    pairs = blocks.where("pair is not null").select(F.col("block").alias("of_block"), "number", "pair")
+    pairs = pairs.join(link_counts(blocks), "pair")
     return texts.groupBy("block").cogroup(pairs.groupBy("of_block")).applyInArrow(_sum_links, RESULT_SCHEMA)
