@@ -104,7 +104,8 @@ def test_alignment_equals_plain_loops(spark, token_spans):
 def test_odd_documents_and_none(odd_docs, no_docs):
     found = align_documents(odd_docs, A_FILE, B_FILE)
     assert found.count() == odd_docs.count()
-    assert found.where("doc_id < 2 and n_a + n_b + n_groups + n_links + count_sum = 0 and groups_sha256 = ''").count() == 2
+    none = "n_a + n_b + n_groups + n_links + count_sum = 0 and groups_sha256 = ''"
+    assert found.where(none).where("doc_id < 2").count() == 2
     assert align_documents(no_docs, A_FILE, B_FILE).count() == 0
 
 

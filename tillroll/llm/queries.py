@@ -15,6 +15,7 @@ from tillroll.llm import (
     packing,
     quality,
     secret_scan,
+    source_mix,
     token_alignment,
     token_counts,
     vector_search,
@@ -85,3 +86,9 @@ def token_alignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_alignment.align_documents(
         docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     )
+
+
+def source_mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    mixed = source_mix.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats", "part")
