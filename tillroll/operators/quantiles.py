@@ -135,7 +135,7 @@ def exact_quantiles(
         F.first("_n").alias("_n"),
     )
     frac = F.col("_pos") - F.col("_lo")
-    value_col = F.when(frac == 0, F.col("_vlo")).otherwise(
+    value_col = F.when((frac == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
         F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
     )
     counted = [F.col("_n").alias(count)] if count else []

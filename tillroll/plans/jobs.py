@@ -19,6 +19,8 @@ from tillroll.operators import breakdowns as B
 from tillroll.operators import cleaning as C
 from tillroll.operators import duplicates as D
 from tillroll.operators import feed as FD
+from tillroll.operators import feed_history as FH
+from tillroll.operators import kpi_reports as KR
 from tillroll.operators import kpis as K
 from tillroll.operators import profiling as P
 from tillroll.operators import rules_table as RT
@@ -125,6 +127,13 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.recover_rejected_rows(
+        raw_log(spark, data_dir), clean_log(spark, data_dir),
+        table_location(spark, "recovered_orders"), table_location(spark, "unrecovered_rows"),
+    )
+
+
 # Profiling ------------------------------------------------------------------
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +238,14 @@ def order_margin_floors(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.order_margin_floors(clean_log(spark, data_dir))
 
 
+def kpi_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return KR.kpi_report_history(clean_log_materialised(spark, data_dir))
+
+
+def cleaning_step_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return KR.cleaning_step_impact(raw_log(spark, data_dir))
+
+
 # Monthly series -------------------------------------------------------------
 
 def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +404,14 @@ def feed_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_order_versions(_feed(spark, data_dir))
 
 
+def monthly_kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FH.monthly_kpi_revisions(_feed(spark, data_dir))
+
+
+def return_curve_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FH.return_curve_by_payment(_feed(spark, data_dir))
+
+
 # Models -----------------------------------------------------------------------
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from tillroll.config import DEFAULT_CONFIG, CleaningConfig
 from tillroll.functions.rules import RULE_NAMES, rule_flags, rules_pass
 from tillroll.operators import cleaning as C
 from tillroll.operators import kpis as K
+from tillroll.operators import recovery as R
 from tillroll.operators.profiling import PROFILED_COLUMNS, count_where
+from tillroll.session import materialise
 
 
 def write_table(df: DataFrame, name: str, path: str, partitions: int | None = None) -> DataFrame:
@@ -184,3 +186,22 @@ def quarantine_rejected_rows(
     """Write every rejected raw row, with its failed rules, beside clean_table."""
     return write_table(C.rejected_rows(raw, cfg), name, path)
 
+
+def recover_rejected_rows(
+    raw: DataFrame,
+    clean: DataFrame,
+    recovered_path: str,
+    quarantine_path: str,
+    recovered_name: str = "recovered_orders",
+    quarantine_name: str = "unrecovered_rows",
+    cfg: CleaningConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Read rejected rows again; write the recovered orders, and what still fails, as two tables.
+
+    `clean` is the clean table, which stays as it is.  The rejected rows are written
+    once on the way, so the log is read and parsed a single time for both tables.
+    """
+    reread = materialise(R.reread_rejected(raw, cfg), "reread-rows")
+    recovered, failing = R.split_recovered(reread, clean, cfg)
+    write_table(failing, quarantine_name, quarantine_path)
+    return write_table(recovered, recovered_name, recovered_path)
