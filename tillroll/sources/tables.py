@@ -77,10 +77,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+    schema: T.StructType = FEED_SCHEMA,
 ) -> DataFrame:
-    """Landed feed files as a stream, oldest file first."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    """Landed feed files as a stream, oldest file first; `schema` for files of another table."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
