@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillroll.llm.batches import keyed_text, map_columns
+from tillroll.llm.batches import keep_in_worker, keyed_text, map_columns
 from tillroll.llm.wordwise import BYTE_WORDS, WordwiseEncoder, in_parts
 
 ROUND_TRIP_SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -131,9 +131,13 @@ class TrieBpe:
         return b"".join(map(self.text_of.__getitem__, tokens)).decode("utf-8", "replace")
 
 
-def _start(path: str):
+def _coders(path: str) -> tuple[TrieBpe, WordwiseEncoder]:
     bpe = TrieBpe(path)
-    encoder = WordwiseEncoder(path, bpe.encode_stretches)
+    return bpe, WordwiseEncoder(path, bpe.encode_stretches)
+
+
+def _start(path: str):
+    bpe, encoder = keep_in_worker(("round-trip", path), partial(_coders, path))
 
     def work(doc_id, text):
         n, ids_sha, text_sha = [], [], []

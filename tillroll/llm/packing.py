@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import keyed_text, map_columns
+from tillroll.llm.batches import keep_in_worker, keyed_text, map_columns
 from tillroll.llm.wordwise import WordwiseEncoder, in_parts
 from tillroll.session import materialise
 
@@ -28,7 +28,7 @@ PIECES_PER_GROUP = 10_000
 
 
 def _start(tokenizer_file: str, max_tokens: int, end_id: int):
-    encoder = WordwiseEncoder(tokenizer_file)
+    encoder = keep_in_worker(("packing", tokenizer_file), partial(WordwiseEncoder, tokenizer_file))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def work(doc_ids, texts):
