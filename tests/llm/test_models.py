@@ -58,11 +58,15 @@ def test_rare_labels_are_drawn_and_learned(spark):
     assert {r.doc_id for r in found.collect()} == set(range(9, 8000, 200))
 
 
-def test_misspelled_and_quoted_terms():
+def examples_of(spark, rows):
+    return spark.createDataFrame(rows, "text string, toxic int")
+
+
+def test_misspelled_and_quoted_terms(spark):
     # Insults made up for the test.
     examples = [(f"you are a gromlik and dumbert number {i}", 1) for i in range(30)]
     examples += [(f"the weather was fine on day {i} and we sang", 0) for i in range(60)]
-    model = lexicon_trie.train_toxicity(examples)
+    model = lexicon_trie.train_toxicity(examples_of(spark, examples))
     plain, misspelled, swapped, quoted, clean = model.density(
         ["what a gromlik", "what a gromlok", "what a grmolik", 'he said "what a gromlik" twice', "what a day"]
     )
@@ -70,13 +74,13 @@ def test_misspelled_and_quoted_terms():
     assert 0 < quoted < plain / 2
 
 
-def test_copies_of_a_toxic_text_do_not_make_its_rare_words_terms():
+def test_copies_of_a_toxic_text_do_not_make_its_rare_words_terms(spark):
     # Made-up texts: one insult is common to all toxic texts, one odd word stands in a copied text only.
     clean = [(f"plain words about topic{i} and nothing more than that number{i}", 0) for i in range(300)]
     toxic = [(f"you blockhead number{i} wrote topic{i} all wrong once more", 1) for i in range(40)]
     copied = [("what a blockhead who likes quixotry and says so in every letter", 1)] * 30
-    kept = lexicon_trie.without_copies(clean + toxic + copied)
-    assert len(kept) == len(clean) + len(toxic) + 1
-    model = lexicon_trie.train_toxicity(clean + toxic + copied)
+    examples = examples_of(spark, clean + toxic + copied)
+    assert lexicon_trie.without_copies(examples).count() == len(clean) + len(toxic) + 1
+    model = lexicon_trie.train_toxicity(examples)
     assert "blockhead" in model.trie.terms
     assert not any(term.startswith("quix") for term in model.trie.terms)

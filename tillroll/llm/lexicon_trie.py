@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import keyed_text, map_columns
-from tillroll.llm.training import held_out, training_texts
+from tillroll.llm.training import held_out, training_sample
+from tillroll.session import materialise
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = frozenset('"“”„«»')
@@ -33,6 +34,8 @@ CONTEXT_WORDS = 12
 QUOTED_WEIGHT = 0.3
 # Shorter terms are matched as they are: one edit makes too many other words of them.
 LEAST_FUZZY = 5
+# Letters of the longest term. Longer words are matched by their first letters, as all words are.
+LONGEST_TERM = 40
 THRESHOLD = 0.5
 # Labelled documents to learn from, for toxic and for clean ones each.
 TRAINING_ROWS = 4_000
@@ -40,52 +43,80 @@ STRETCHES_KEPT = 500_000
 SKETCH_SIZE = 16
 
 
-def without_copies(examples: list[tuple[str, int]]) -> list[tuple[str, int]]:
-    """One text of each group of near copies.
+def _start_sketches():
+    def sketch(text: str) -> list[int]:
+        words = text.lower().split()
+        shingles = {crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))}
+        return nsmallest(SKETCH_SIZE, shingles)
+
+    return lambda number, text: {"number": number, "sketch": [sketch(t.as_py()) for t in text]}
+
+
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One text of each group of near copies among the rows (text, toxic).
 
     Copies of one toxic text would make every rare word in it look like a toxic
     term. A text is a copy if earlier texts hold more than four fifths of its sketch,
-    the smallest hashes of its five-word shingles.
+    the smallest hashes of its five-word shingles. Only sketches reach the driver.
     """
-    seen, kept = set(), []
-    for text, label in examples:
-        words = text.lower().split()
-        shingles = {crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))}
-        sketch = set(nsmallest(SKETCH_SIZE, shingles))
-        if 5 * len(sketch & seen) <= 4 * len(sketch):
-            kept.append((text, label))
-        seen |= sketch
-    return kept
+    numbered = examples.select("text", "toxic").orderBy("toxic", "text")
+    numbered = materialise(numbered.withColumn("number", F.monotonically_increasing_id()), "training-texts")
+    sketches = map_columns(numbered.select("number", "text"), "number bigint, sketch array<bigint>", _start_sketches)
+    seen, copies = set(), []
+    for number, sketch in sketches.orderBy("number").collect():
+        if 5 * len(seen.intersection(sketch)) > 4 * len(sketch):
+            copies.append((number,))
+        seen.update(sketch)
+    copies = numbered.sparkSession.createDataFrame(copies, "number bigint")
+    return numbered.join(F.broadcast(copies), "number", "left_anti").select("text", "toxic")
+
 
+def _start_words():
+    def work(text, toxic):
+        counts = {0: Counter(), 1: Counter()}
+        for one, label in zip(text, toxic.to_pylist()):
+            counts[label].update(set(WORD.findall(one.as_py().lower())))
+        words = list(counts[0].keys() | counts[1].keys())
+        return {"word": words, "toxic": [counts[1][w] for w in words], "clean": [counts[0][w] for w in words]}
 
-def learn_terms(
-    examples: list[tuple[str, int]], least_ratio: float = 8.0, least_excess: float = 5.0
-) -> dict[str, float]:
+    return work
+
+
+def word_counts(examples: DataFrame) -> DataFrame:
+    """In how many toxic and in how many clean texts each word stands."""
+    counted = map_columns(examples.select("text", "toxic"), "word string, toxic bigint, clean bigint", _start_words)
+    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def learn_terms(words: DataFrame, least_ratio: float = 8.0, least_excess: float = 5.0) -> dict[str, float]:
     """Word beginnings of 4 letters or more with their log odds of standing in toxic texts.
 
     Each distinct word counts once per text. A beginning must be `least_ratio`
     times as common in toxic texts as in clean ones, and stand `least_excess`
     standard errors above what clean texts let expect. Of beginnings that
-    nearly always go on in the same way, the longest is the term.
+    nearly always go on in the same way, the longest is the term. Only beginnings
+    that pass both tests reach the driver.
     """
-    words = {0: Counter(), 1: Counter()}
-    for text, toxic in examples:
-        words[toxic].update(set(WORD.findall(text.lower())))
-    seen = {0: Counter(), 1: Counter()}
-    for toxic, counts in words.items():
-        for word, n in counts.items():
-            for k in range(4, len(word) + 1):
-                seen[toxic][word[:k]] += n
-    share = (words[1].total() + 1) / (words[0].total() + 1)
-    good = {}
-    for start, n in seen[1].items():
-        expected = (seen[0][start] + 0.5) * share
-        if n + 0.5 >= least_ratio * expected and n - expected >= least_excess * math.sqrt(expected + 1):
-            good[start] = math.log((n + 0.5) / expected)
+    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
+    share = ((toxic or 0) + 1) / ((clean or 0) + 1)
+    lengths = F.sequence(F.lit(4), F.least(F.length("word"), F.lit(LONGEST_TERM)))
+    starts = words.where("length(word) >= 4").select(
+        F.explode(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k))).alias("start"),
+        "toxic", "clean",
+    )
+    n, expected = F.col("toxic"), F.col("expected")
+    passing = (
+        starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(n > 0).withColumn("expected", (F.col("clean") + 0.5) * share)
+        .where((n + 0.5 >= least_ratio * expected) & (n - expected >= least_excess * F.sqrt(expected + 1)))
+    )
+    seen, good = {}, {}
+    for row in passing.collect():
+        seen[row.start], good[row.start] = row.toxic, math.log((row.toxic + 0.5) / row.expected)
     onward = Counter()
     for start in good:
-        onward[start[:-1]] = max(onward[start[:-1]], seen[1][start])
-    whole = {start for start in good if onward[start] < 0.9 * seen[1][start]}
+        onward[start[:-1]] = max(onward[start[:-1]], seen[start])
+    whole = {start for start in good if onward[start] < 0.9 * seen[start]}
     return {s: good[s] for s in sorted(whole) if not any(s[:k] in whole for k in range(4, len(s)))}
 
 
@@ -216,22 +247,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-z))
 
 
-def train_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
-    """Learn the lexicon, which terms may be misspelled, and the curve.
+def train_toxicity(examples: DataFrame) -> ToxicityModel:
+    """Learn the lexicon, which terms may be misspelled, and the curve, from rows (text, toxic).
 
     A term is matched fuzzily only if its misspellings hardly occur in clean texts.
+    The texts stay on the executors.
     """
     examples = without_copies(examples)
-    terms = learn_terms(examples)
+    words = materialise(word_counts(examples), "training-words")
+    terms = learn_terms(words)
     long = frozenset(term for term in terms if len(term) >= LEAST_FUZZY)
     trie = LexiconTrie(terms, long)
-    clean = {w for text, toxic in examples if not toxic for w in WORD.findall(text.lower())}
-    common = {trie.near(word) for word in clean if not trie.exact(word)}
-    model = ToxicityModel(LexiconTrie(terms, long - common))
-    if not examples:
+
+    def start_misspelled():
+        found = lambda word: {trie.near(w) for w in word.to_pylist() if not trie.exact(w)} - {None}
+        return lambda word: {"term": list(found(word))}
+
+    common = map_columns(words.where("clean > 0").select("word"), "term string", start_misspelled).distinct()
+    model = ToxicityModel(LexiconTrie(terms, long - {row.term for row in common.collect()}))
+
+    def start_density():
+        return lambda text, toxic: {"density": model.density(text.to_pylist()), "toxic": toxic}
+
+    found = map_columns(examples, "density double, toxic double", start_density).orderBy("toxic", "density").collect()
+    if not found:
         return model
-    density = model.density([text for text, _ in examples])
-    label = np.array([toxic for _, toxic in examples], dtype=float)
+    density, label = np.array(found, dtype=float).T
     x = np.column_stack([np.ones(len(density)), np.log1p(200 * density), density > 0])
     w = np.array(model.curve)
     for _ in range(30):  # Newton steps with a small penalty, which keeps separable data finite
@@ -244,11 +285,10 @@ def train_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most `training_rows` toxic and as many clean documents, none of them held out."""
-    examples, weights = training_texts(docs, labels, "toxic", training_rows)
+    examples, weights = training_sample(docs, labels, "toxic", training_rows)
     model = train_toxicity(examples)
     bias, slope, any_term = model.curve
     model.curve = (bias + weights.get(1, 0.0) - weights.get(0, 0.0), slope, any_term)
-    model.store.clear()
     return model
 
 

@@ -13,10 +13,10 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def training_texts(
+def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, rows: int
-) -> tuple[list[tuple[str, object]], dict[object, float]]:
-    """(text, label) of at most `rows` documents for each label value, drawn by a hash of their doc_id.
+) -> tuple[DataFrame, dict[object, float]]:
+    """doc_id, text and label of at most `rows` documents for each label value, drawn by a hash of their doc_id.
 
     A rare value is thus drawn as fully as a common one. The second result
     gives, by value, the log of labelled rows per drawn row; added to a model's
@@ -34,6 +34,13 @@ def training_texts(
     likely = known.join(F.broadcast(shares), label).where(low).select("doc_id", label)
     drawn = likely.withColumn("place", place).where(F.col("place") <= rows).drop("place")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts, {value: math.log(max(1.0, n / rows)) for value, n in counts.items()}
+
+
+def training_texts(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int
+) -> tuple[list[tuple[str, object]], dict[object, float]]:
+    """(text, label) of training_sample on the driver, and its second result."""
+    texts, weights = training_sample(docs, labels, label, rows)
     found = texts.orderBy("doc_id", label, "text").select("text", label).collect()
-    weights = {value: math.log(max(1.0, n / rows)) for value, n in counts.items()}
     return [(row["text"], row[label]) for row in found], weights

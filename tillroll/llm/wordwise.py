@@ -28,7 +28,7 @@ SPACE = "\t-\r \x85\xa0"
 SPACE_AFTER_SPACE = re.compile(f" [{SPACE}]")
 SPACE_BEFORE_SPACE = [c + " " for c in "\t\n\v\f\r\x85\xa0"]
 # Stretches held per worker; a full store is emptied, which costs time but never a result.
-STORE_SIZE = 500_000
+STORE_SIZE = 900_000
 
 
 def _char_class(kind: str) -> str:
