@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import keyed_text, map_columns
 from tillroll.llm.training import held_out, training_sample
+from tillroll.llm.wordwise import in_parts
 from tillroll.session import materialise
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -39,7 +40,7 @@ LONGEST_TERM = 40
 THRESHOLD = 0.5
 # Labelled documents to learn from, for toxic and for clean ones each.
 TRAINING_ROWS = 4_000
-STRETCHES_KEPT = 500_000
+STRETCHES_KEPT = 300_000
 SKETCH_SIZE = 16
 
 
@@ -71,21 +72,13 @@ def without_copies(examples: DataFrame) -> DataFrame:
     return numbered.join(F.broadcast(copies), "number", "left_anti").select("text", "toxic")
 
 
-def _start_words():
-    def work(text, toxic):
-        counts = {0: Counter(), 1: Counter()}
-        for one, label in zip(text, toxic.to_pylist()):
-            counts[label].update(set(WORD.findall(one.as_py().lower())))
-        words = list(counts[0].keys() | counts[1].keys())
-        return {"word": words, "toxic": [counts[1][w] for w in words], "clean": [counts[0][w] for w in words]}
-
-    return work
-
-
 def word_counts(examples: DataFrame) -> DataFrame:
     """In how many toxic and in how many clean texts each word stands."""
-    counted = map_columns(examples.select("text", "toxic"), "word string, toxic bigint, clean bigint", _start_words)
-    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    toxic = F.col("toxic").cast("bigint")
+    return examples.select(F.explode(words).alias("word"), toxic.alias("toxic")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+    )
 
 
 def learn_terms(words: DataFrame, least_ratio: float = 8.0, least_excess: float = 5.0) -> dict[str, float]:
@@ -209,6 +202,9 @@ class ToxicityModel:
 
     def density(self, texts: list[str]) -> np.ndarray:
         """Weight of terms per word, terms within quotations counted less."""
+        return np.concatenate([np.zeros(0), *map(self._densities, in_parts(texts, 1_000_000))])
+
+    def _densities(self, texts: list[str]) -> np.ndarray:
         if len(self.store) > STRETCHES_KEPT:
             self.store.clear()
         split = [text.lower().split() for text in texts]
