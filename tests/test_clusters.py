@@ -5,6 +5,7 @@ The rows are made up for the test.
 
 from __future__ import annotations
 
+from tillroll.operators import duplicates
 from tillroll.operators.cleaning import CLEAN_COLUMNS
 from tillroll.operators.duplicates import duplicate_clusters
 
@@ -53,3 +54,20 @@ def test_hot_id_holding_many_rows(spark):
     for r in duplicate_clusters(df).select(*CLEAN_COLUMNS, "cluster_size").collect():
         sizes.setdefault(r["row_id"] == 42, set()).add(r["cluster_size"])
     assert sizes == {True: {3000}, False: {1}}
+
+
+def test_components_are_sought_among_shared_ids_only(spark, monkeypatch):
+    seen = []
+    find = duplicates.connected_labels
+
+    def counted(edges, nodes):
+        seen.append((edges.count(), nodes.count()))
+        return find(edges, nodes)
+
+    monkeypatch.setattr(duplicates, "connected_labels", counted)
+    rows = [_row(100 + i, 1000 + i) for i in range(50)] + [_row(7, 5), _row(7, 6), _row(8, 6, ret=1), _row(9, 3), _row(10, 3)]
+    out = duplicate_clusters(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert seen == [(2, 2)]
+    got = {r["row_id"]: (r["cluster_size"], r["cluster_row_id"]) for r in out}
+    assert len(out) == 55 and got[100] == (1, 100)
+    assert got[7] == got[8] == (3, 7) and got[9] == got[10] == (2, 9)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import CLEAN_COLUMNS
-from tillroll.session import checkpoint_dir, materialise
+from tillroll.session import materialise
 
 # Columns that make two rows the same content.
 CONTENT_COLUMNS = (
@@ -69,16 +69,27 @@ def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def duplicate_clusters(clean: DataFrame) -> DataFrame:
-    """Every clean row with the size of its cluster and the cluster's smallest real id."""
-    checkpoint_dir(clean.sparkSession)
-    real_id = F.col("row_id").isNotNull() & (F.col("row_id") != 0)
-    rows = materialise(clean.select(*CLEAN_COLUMNS, content_key().alias("_c")), "cluster-rows")
-    edges = rows.where(real_id).select("_c", F.col("row_id").alias("_i")).distinct()
-    nodes = rows.select("_c").distinct()
-    labels = connected_labels(edges, nodes)
-    labelled = rows.join(labels, "_c")
-    stats = labelled.groupBy("_l").agg(
-        F.count(F.lit(1)).alias("cluster_size"),
-        F.min(F.when(real_id, F.col("row_id"))).alias("cluster_row_id"),
+    """Every clean row with the size of its cluster and the cluster's smallest real id.
+
+    Only ids on several rows can link different contents, so the components are
+    sought among their rows alone.  All other contents are clusters by themselves.
+    """
+    real_id = F.when(F.col("row_id") != 0, F.col("row_id"))
+    size = [F.count(F.lit(1)).alias("cluster_size"), F.min("_i").alias("cluster_row_id")]
+    rows = materialise(clean.select(*CLEAN_COLUMNS), "cluster-rows")
+    rows = rows.select("*", content_key().alias("_c"), real_id.alias("_i"))
+    keys = rows.select("_c", "_i")
+    shared = keys.where(F.col("_i").isNotNull()).groupBy("_i").count().where(F.col("count") > 1)
+    shared = materialise(shared.select("_i"), "cluster-ids")
+    edges = materialise(keys.join(shared, "_i", "left_semi").distinct(), "cluster-edges")
+    labels = connected_labels(edges, edges.select("_c").distinct())
+    linked = labels.join(keys.join(labels, "_c").groupBy("_l").agg(*size), "_l").drop("_l")
+    linked = materialise(linked, "cluster-sizes")
+    alone = keys.groupBy("_c").agg(*size).where(F.col("cluster_size") > 1).join(linked, "_c", "left_anti")
+    several = materialise(alone.unionByName(linked), "cluster-sizes")
+    single = F.col("cluster_size").isNull()
+    return rows.join(several, "_c", "left").select(
+        *CLEAN_COLUMNS,
+        F.coalesce("cluster_size", F.lit(1)).cast("bigint").alias("cluster_size"),
+        F.when(single, F.col("_i")).otherwise(F.col("cluster_row_id")).alias("cluster_row_id"),
     )
-    return labelled.join(stats, "_l").select(*CLEAN_COLUMNS, "cluster_size", "cluster_row_id")
