@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 
 from tillroll.operators import cleaning, profiling, segments
-from tillroll.sources import RAW_SCHEMA
+from tillroll.sources import FEED_SCHEMA, RAW_SCHEMA
+from tillroll.streaming import feed_stream
 
 CLEAN = (
     "row_id bigint, date string, customer_segment_raw string, order_amount_old double, "
@@ -48,3 +49,21 @@ def test_tiers_that_drop_nothing_leave_the_rounds(spark, monkeypatch):
     assert len(out) == 33 and got["standard"] == (60, 2, 12.0)
     assert got[None] == (1, 0, 30.0) and got[""] == (1, 0, 40.0)
     assert sizes[:3] == [33, 33, 33] and set(sizes[3:]) == {1}
+
+
+def orders(n):
+    return [(i, f"2024-0{i % 3 + 1}-02", "standard", f"{10 + i}", "5", "0", "card", "9") for i in range(n)]
+
+
+def test_feed_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    parsed = []
+    parse = cleaning.parse_mixed_date
+    monkeypatch.setattr(cleaning, "parse_mixed_date", lambda c: parsed.append(c) or parse(c))
+    tables = feed_stream.FeedTables(str(tmp_path / "feed"))
+    rows = orders(6) + orders(2) + [(9, "no day", None, "10", "5", "0", None, "9")]
+    lines = spark.createDataFrame([(1, None, *r) for r in rows], FEED_SCHEMA)
+    assert feed_stream.merge_clean_batch(lines, 0, tables).count() == 6
+    assert len(parsed) == 1
+    assert spark.read.parquet(tables.quarantine).count() == 1
+    more = spark.createDataFrame([(2, None, *r) for r in orders(8)], FEED_SCHEMA)
+    assert {r.row_id for r in feed_stream.merge_clean_batch(more, 1, tables).collect()} == {6, 7}

@@ -58,13 +58,22 @@ def first_seen_lines(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*LINE_COLUMNS).agg(F.min("ingest_time").alias("ingest_time"))
 
 
+def parsed_feed_lines(lines: DataFrame) -> DataFrame:
+    """Feed lines as landed, with their typed values in the struct `_t`."""
+    typed = F.struct(*[e.alias(c) for c, e in zip(PARSED_COLUMNS, parsed_exprs())])
+    return lines.select("batch_id", "ingest_time", *ORDER_COLUMNS, typed.alias("_t"))
+
+
 def typed_feed_lines(lines: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Feed lines read as the log is: batch_id, ingest_time, normalised columns, `_passes`.
 
     `_passes` is true if the line passes every cleaning rule.
     """
-    typed = F.struct(*[e.alias(c) for c, e in zip(PARSED_COLUMNS, parsed_exprs())])
-    t = lines.select("batch_id", "ingest_time", typed.alias("_t"))
+    return normalised_feed_lines(parsed_feed_lines(lines), cfg)
+
+
+def normalised_feed_lines(t: DataFrame, cfg: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """typed_feed_lines of lines that parsed_feed_lines has parsed."""
     is_return = F.when(F.col("_t.is_return").isin(*cfg.return_flag_values), F.col("_t.is_return"))
     out = t.select(
         "batch_id",
