@@ -5,11 +5,13 @@ The rows are made up for the test.
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tillroll.operators import cleaning, profiling, segments
 from tillroll.sources import FEED_SCHEMA, RAW_SCHEMA
-from tillroll.streaming import feed_stream
+from tillroll.streaming import feed_stream, incremental
 
 CLEAN = (
     "row_id bigint, date string, customer_segment_raw string, order_amount_old double, "
@@ -55,6 +57,14 @@ def orders(n):
     return [(i, f"2024-0{i % 3 + 1}-02", "standard", f"{10 + i}", "5", "0", "card", "9") for i in range(n)]
 
 
+def test_first_load_writes_one_file_per_month(spark, tmp_path):
+    tables = feed_stream.FeedTables(str(tmp_path / "refresh"))
+    raw = spark.createDataFrame(orders(300), RAW_SCHEMA).repartition(8)
+    incremental.load_base_clean_table(raw, tables)
+    assert len(glob.glob(f"{tables.clean}/epoch=-1/month_key=*/*.parquet")) == 3
+    assert feed_stream.read_clean_feed(spark, tables).count() == 300
+
+
 def test_feed_lines_are_parsed_once(spark, tmp_path, monkeypatch):
     parsed = []
     parse = cleaning.parse_mixed_date
