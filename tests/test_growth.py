@@ -9,7 +9,7 @@ import glob
 
 import pytest
 
-from tillroll.operators import cleaning, profiling, segments
+from tillroll.operators import cleaning, kpi_reports, kpis, profiling, segments
 from tillroll.sources import FEED_SCHEMA, RAW_SCHEMA
 from tillroll.streaming import feed_stream, incremental
 
@@ -77,3 +77,13 @@ def test_feed_lines_are_parsed_once(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(tables.quarantine).count() == 1
     more = spark.createDataFrame([(2, None, *r) for r in orders(8)], FEED_SCHEMA)
     assert {r.row_id for r in feed_stream.merge_clean_batch(more, 1, tables).collect()} == {6, 7}
+
+
+def test_rows_that_count_alike_are_not_repeated_per_report(spark, monkeypatch):
+    sizes = []
+    summary = kpis.kpi_summary
+    monkeypatch.setattr(kpis, "kpi_summary", lambda df, *a, **k: sizes.append(df.count()) or summary(df, *a, **k))
+    out = kpi_reports.cleaning_step_impact(spark.createDataFrame(orders(30) + orders(10), RAW_SCHEMA))
+    got = {r.left_out: r.kpi_value for r in out.where("kpi_name = 'kpi_1'").collect()}
+    assert sizes == [30]
+    assert got == {s: "22.0" if s == "deduplication" else "24.5" for s in kpi_reports.LEFT_OUT}
