@@ -3,9 +3,10 @@
 An extra component gives all vectors one norm, so that the largest inner
 product becomes the smallest distance. Vectors are rotated at random and dealt
 to lists around centres. Within the lists that a query probes, distances are
-summed over one block of rotated dimensions after another. After each block a
-hypothesis test drops the candidates whose partial distance shows that their
-full distance is beyond the query's limit. What is left is scored exactly.
+summed over one block of rotated dimensions after another, for all pairs at
+once while many are left. After each block a hypothesis test drops the
+candidates whose partial distance shows that their full distance is beyond the
+query's limit. What is left is scored exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SAMPLE_ROWS = 40_000
 ROWS_PER_LIST_SAMPLED = 40
 # Candidates and queries that meet in one call; larger lists are split.
 BLOCK_ROWS = 1024
+# Share of a block's pairs below which distances are summed pair by pair.
+FEW_PAIRS = 0.02
 
 
 @dataclass
@@ -103,31 +106,47 @@ def scan_block(
     x, q = np.stack(rows["embedding"]).astype(float), np.stack(queries["embedding"]).astype(float)
     rotated, wanted = index.lift(x), index.lift_queries(q)
     dims = rotated.shape[1]
-    first = slice(0, block)
-    part = (
-        (wanted[:, first] ** 2).sum(axis=1)[:, None]
-        + (rotated[:, first] ** 2).sum(axis=1)
-        - 2 * wanted[:, first] @ rotated[:, first].T
-    )
+    part = np.zeros((len(q), len(x)))
+
+    def add(seen: int) -> None:
+        """Add the next dimensions to the partial distances of all pairs at once."""
+        old, new = wanted[:, seen : seen + block], rotated[:, seen : seen + block]
+        part[...] += (old**2).sum(axis=1)[:, None] + (new**2).sum(axis=1)
+        part[...] -= 2 * old @ new.T
+
+    add(0)
     part[query_ids[:, None] == ids] = np.inf
     # The k rows that lead after the first block bound the distance of the k-th neighbour.
     lead = np.argpartition(part, min(k, len(ids)) - 1, axis=1)[:, : min(k, len(ids))]
     limit = ((rotated[lead] - wanted[:, None]) ** 2).sum(axis=2).max(axis=1)
     slack = 1e-9 * (1 + index.max_norm**2)
 
-    def plausible(distance, limits, seen):
-        return distance <= limits * (seen / dims) * (1 + doubt / np.sqrt(seen)) ** 2 + slack
+    def largest(limits, seen):
+        """The largest partial distance with which a pair may still be within its limit."""
+        doubted = limits * (seen / dims) * (1 + doubt / np.sqrt(seen)) ** 2 if seen < dims else limits
+        return doubted + slack
 
-    alive = plausible(part, limit[:, None], min(block, dims))
+    seen = min(block, dims)
+    alive = part <= largest(limit, seen)[:, None]
     np.put_along_axis(alive, lead, True, axis=1)
     alive &= np.isfinite(part)
+    # While many pairs are left, one matrix product costs less than picking them out.
+    while seen < dims and alive.mean() > FEW_PAIRS:
+        add(seen)
+        seen = min(seen + block, dims)
+        alive &= part <= largest(limit, seen)[:, None]
+    if seen == dims and len(ids) > k:
+        # All distances are known: only the k smallest, and those that equal them, are scored.
+        part[~alive] = np.inf
+        limit = np.minimum(limit, np.partition(part, k - 1, axis=1)[:, k - 1])
+        alive &= part <= largest(limit, dims)[:, None]
     at_query, at_row = np.nonzero(alive)
     distance = part[at_query, at_row]
-    for start in range(block, dims, block):
-        here = slice(start, start + block)
+    while seen < dims:
+        here = slice(seen, seen + block)
         distance += ((rotated[at_row, here] - wanted[at_query, here]) ** 2).sum(axis=1)
-        seen = min(start + block, dims)
-        keep = distance <= limit[at_query] + slack if seen == dims else plausible(distance, limit[at_query], seen)
+        seen = min(seen + block, dims)
+        keep = distance <= largest(limit[at_query], seen)
         at_query, at_row, distance = at_query[keep], at_row[keep], distance[keep]
     score = (x[at_row] * q[at_query]).sum(axis=1)
     order = np.lexsort((ids[at_row], -score, at_query))
