@@ -3,12 +3,14 @@
 A text is the set of its five-word shingles, sketched by minwise tokens. In
 each of several independent trees, documents branch by the minwise tokens that
 their node selects: one or two of them, so that a pair at the threshold keeps
-about one common path however deep the tree gets. Documents of a small node
-are compared with each other. A large node first compares its smallest document
-with one document of each other component; if it is not all connected after
-that, it branches again. Each branching may part a pair, so documents of nodes that stay
-large get as many more trees as the stated recall takes at that depth. Sketches rule out
-hopeless pairs, and whole sets confirm each link.
+about one common path however deep the tree gets. Documents of a node are
+compared by their sketches. A node too large for one task is compared in blocks, and
+if it is not all connected after that, it branches again. Each branching may part a pair,
+so documents of nodes that stay large get as many more trees as the stated recall takes
+at that depth.
+
+Documents with similar sketches form clusters wider than the components. The texts
+of a cluster then meet, and whole sets confirm each link.
 
 Texts with the same set are one document to the join. Only components are
 wanted, so documents already connected are not compared again: a group of
@@ -19,14 +21,17 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_columns, marked_to_stay, text_id
+from tillroll.llm.batches import arrow_schema, map_columns, marked_to_stay, text_id
 from tillroll.llm.components import component_labels
 from tillroll.session import materialise
 
@@ -37,10 +42,12 @@ RECALL = 0.999
 # Trees for all documents, enough for the recall while few branchings are needed.
 TREES = 8
 TOKENS = 128
-SMALL_NODE = 10
+# Documents of a node, and characters of a cluster's texts, that one task compares at a time.
+NODE_DOCUMENTS = 5_000
+CLUSTER_CHARS = 10_000_000
 # A node that is still large after so many branchings is compared in full.
 MAX_DEPTH = 12
-# Least share of common minwise tokens for a full comparison. A pair just at the threshold
+# Least share of common minwise tokens for documents of one cluster. A pair just at the threshold
 # falls below it with a probability of about one in ten thousand, a closer pair less often.
 HOPEFUL_SHARE = 0.6
 WORDS_KEPT = 1_000_000
@@ -95,30 +102,174 @@ def _sketch():
 
     def work(doc_id, text_id, text):
         sets = [shingle_set(t.as_py(), words) for t in text]
+        tokens = [minwise_tokens(s) for s in sets]
         return {
             "doc_id": doc_id,
             "text_id": text_id,
             "n_shingles": [len(s) for s in sets],
             "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-            "tokens": [minwise_tokens(s) for s in sets],
+            "tokens": tokens,
+            "sketch": [t[3::4] for t in tokens],
         }
 
     return work
 
 
-def _full_sets():
+def connected_groups(n: int, take: Callable, alike: Callable) -> list[list[int]]:
+    """The positions below n of each group that chains of alike documents connect, single ones left out.
+
+    take(rest) prepares the documents at some positions, and alike(a, taken)
+    tells which of them are like document a. Documents that are reached are not
+    compared with each other, so a group of near copies costs about one
+    comparison per copy.
+    """
+    waiting, rest, left, groups = np.ones(n, dtype=bool), np.arange(n), n, []
+    taken = take(rest)
+    for first in range(n):
+        if not waiting[first]:
+            continue
+        waiting[first], left, todo, group = False, left - 1, [first], [first]
+        while todo and left:
+            if 2 * left < len(rest):
+                rest = np.flatnonzero(waiting)
+                taken = take(rest)
+            a = todo.pop()
+            found = rest[alike(a, taken) & waiting[rest]].tolist()
+            if found:
+                waiting[found], left = False, left - len(found)
+                todo += found
+                group += found
+        if len(group) > 1:
+            groups.append(group)
+    return groups
+
+
+def _by_sketch():
+    def compare(n_shingles, sketch):
+        sizes = n_shingles.to_numpy()
+        tokens = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint8).reshape(-1, TOKENS).T.copy()
+
+        def alike(a, taken):
+            of_others, others = taken
+            common = (others == tokens[:, a, None]).sum(axis=0, dtype=np.uint8)
+            fit = 100 * np.minimum(sizes[a], of_others) >= THRESHOLD_PERCENT * np.maximum(sizes[a], of_others)
+            return fit & (common >= HOPEFUL_SHARE * TOKENS)
+
+        return lambda rest: (sizes[rest], tokens[:, rest]), alike
+
+    return compare
+
+
+def _by_full_set():
     words = WordHashes()
 
-    def work(text_id, text):
-        return {"text_id": text_id, "shingles": [shingle_set(t.as_py(), words).view(np.int64) for t in text]}
+    def compare(text):
+        sets = [shingle_set(t, words) for t in text.to_pylist()]
+        sizes = np.array(list(map(len, sets)))
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        marked = np.zeros(codes.max() + 1, dtype=np.int32)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
 
-    return work
+        def take(rest):
+            return sizes[rest], np.concatenate([codes[k] for k in rest]), np.cumsum(sizes[rest]) - sizes[rest]
+
+        def alike(a, taken):
+            of_others, others, starts = taken
+            marked[codes[a]] = 1
+            common = np.add.reduceat(marked[others], starts)
+            marked[codes[a]] = 0
+            return 100 * common >= THRESHOLD_PERCENT * (sizes[a] + of_others - common)
 
+        return take, alike
 
-def _hopeful(a, b, tokens_a, tokens_b):
-    rows = lambda column: np.frombuffer(b"".join(column.to_pylist()), dtype=">u4").reshape(-1, TOKENS)
-    good = np.flatnonzero((rows(tokens_a) == rows(tokens_b)).mean(axis=1) >= HOPEFUL_SHARE)
-    return {"a": a.take(good), "b": b.take(good)}
+    return compare
+
+
+def pairs_within(rows: DataFrame, start: Callable) -> DataFrame:
+    """Pairs (a, b) that connect the alike documents of each group, each with the smallest it is connected to.
+
+    rows: group, text_id, and the columns that the function made by `start`
+    compares by. A task holds one group at a time. Groups that share documents
+    mostly give the same pairs.
+    """
+    columns = arrow_schema("a bigint, b bigint")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compare, held = start(), None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            if held is None or not held.num_rows:
+                continue
+            group, ids = held.column(0).to_numpy(), held.column(1).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            if batch is not None:
+                cuts.pop()  # the last group may go on in the next batch
+            found = []
+            for at, end in zip(cuts, cuts[1:]):
+                if end - at > 1:
+                    compared = [c.combine_chunks() for c in held.slice(at, end - at).columns[2:]]
+                    for members in connected_groups(end - at, *compare(*compared)):
+                        members = np.sort(ids[at:end][members])
+                        found.append((np.full(len(members) - 1, members[0]), members[1:]))
+            held = held.slice(cuts[-1])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=columns)
+
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a bigint, b bigint")
+
+
+def connect(rows: DataFrame, start: Callable, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs (a, b) that connect the alike documents of each node, and what may be missing.
+
+    rows: node, text_id, weight, and the columns to compare by. Nodes that weigh
+    more than the limit are dealt into blocks, twice, so that large groups of
+    near copies still become one. The second table has the rows of such nodes
+    that hold several components, with `apart` for those outside the heaviest
+    one; it is None if there are none.
+    """
+    compared = [c for c in rows.columns if c not in ("node", "text_id", "weight")]
+    heavy = rows.groupBy("node").agg(F.sum("weight").alias("total")).where(F.col("total") > limit)
+    heavy = materialise(heavy, "heavy-nodes")
+    if heavy.isEmpty():
+        whole = rows.select(F.col("node").alias("group"), "text_id", *compared)
+        return materialise(pairs_within(whole, start), "pairs"), None
+    blocks = F.ceil(F.col("total") / limit)
+    block = lambda deal: F.xxhash64("node", F.lit(deal), F.pmod(F.xxhash64("text_id", "node", F.lit(deal)), blocks))
+    groups = F.when(F.col("total").isNull(), F.array("node")).otherwise(F.array(block(0), block(1)))
+    dealt = rows.join(heavy, "node", "left").select(F.explode(groups).alias("group"), "text_id", *compared)
+    pairs = materialise(pairs_within(dealt, start), "pairs")
+
+    labels = component_labels(pairs).withColumnRenamed("id", "text_id")
+    known = rows.join(heavy.select("node"), "node").join(labels, "text_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "text_id"))
+    parts = known.groupBy("node", "component").agg(F.sum("weight").alias("part"))
+    several = parts.groupBy("node").agg(
+        F.sum("part").alias("total"), F.max(F.struct("part", "component")).alias("main"), F.count(F.lit(1)).alias("n")
+    )
+    several = several.where("n > 1").select("node", "total", "main")
+    apart = F.col("component") != F.col("main.component")
+    several = known.join(several, "node").withColumn("apart", apart).withColumn("rest", F.expr("total - main.part"))
+    several = materialise(several.drop("component", "main"), "several-components")
+    return pairs, None if several.isEmpty() else several
+
+
+def connect_rest(several: DataFrame, start: Callable, limit: int) -> DataFrame:
+    """Pairs (a, b) that complete `connect`: each document meets all that stand apart.
+
+    Every document has a row and a column of a grid. It goes to all cells of its
+    row, and one that stands apart to all cells of its column as well.
+    """
+    compared = [c for c in several.columns if c not in ("node", "text_id", "weight", "total", "rest", "apart")]
+    n_rows, n_columns = (F.ceil(F.col(c) / limit) for c in ("total", "rest"))
+    row, column = F.pmod(F.xxhash64("text_id"), n_rows), F.pmod(F.xxhash64("text_id", F.lit(1)), n_columns)
+    cell = lambda i, j: F.xxhash64("node", i, j)
+    first = F.lit(0).cast("long")
+    cells = F.transform(F.sequence(first, n_columns - 1), lambda j: cell(row, j))
+    more = F.transform(F.sequence(first, n_rows - 1), lambda i: cell(i, column))
+    cells = F.array_distinct(F.when(F.col("apart"), F.concat(cells, more)).otherwise(cells))
+    dealt = several.select(F.explode(cells).alias("group"), "text_id", *compared)
+    return materialise(pairs_within(dealt, start), "pairs")
 
 
 def children(node: Column) -> Column:
@@ -152,140 +303,83 @@ def trees_needed(depth: int) -> int:
     return trees
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough, written to a table."""
-    tokens = lambda name: sketches.select(F.col("text_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    both = pairs.join(tokens("a"), "a").join(tokens("b"), "b").select("a", "b", "tokens_a", "tokens_b")
-    hopeful = materialise(map_columns(both, "a bigint, b bigint", lambda: _hopeful), "hopeful-pairs")
-    needed = hopeful.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    # Always the same join, so that costs grow evenly: texts are shuffled, never broadcast ids.
-    texts = texts.join(needed.hint("merge"), "text_id", "left_semi").dropDuplicates(["text_id"])
-    sets = materialise(map_columns(texts, "text_id bigint, shingles array<bigint>", _full_sets), "shingle-sets")
-    side = lambda name: sets.select(F.col("text_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    links = hopeful.join(side("a"), "a").join(side("b"), "b").where(100 * common >= THRESHOLD_PERCENT * union)
-    return materialise(links.select("a", "b"), "links")
-
-
-def with_components(level: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Rows (text_id, node) with each document's component so far, at first itself."""
-    if labels is None:
-        return level.withColumn("component", F.col("text_id"))
-    known = level.join(labels.withColumnRenamed("id", "text_id"), "text_id", "left")
-    return known.withColumn("component", F.coalesce("component", "text_id"))
-
-
-def open_nodes(level: DataFrame) -> DataFrame:
-    """Rows of the nodes that hold more than one component, with the node's size and pivot."""
-    nodes = level.groupBy("node").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("text_id", "component")).alias("pivot"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    nodes = materialise(nodes.where("low < high").select("node", "n", "pivot"), "open-nodes")
-    return materialise(level.join(nodes, "node"), "open-rows")
-
-
-def pairs_within(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a node's documents that are not connected yet and whose sizes allow a link."""
-    side = lambda name: rows.select(
-        "node",
-        F.col("text_id").alias(name),
-        F.col("component").alias(f"of_{name}"),
-        F.col("n_shingles").alias(f"n_{name}"),
-    )
-    alike = 100 * F.least("n_a", "n_b") >= THRESHOLD_PERCENT * F.greatest("n_a", "n_b")
-    pairs = side("a").join(side("b"), "node").where("a < b and of_a != of_b")
-    return pairs.where(alike).select("a", "b")
-
-
-def stars(rows: DataFrame) -> DataFrame:
-    """Pairs of a node's smallest document with one document of each other component."""
-    heads = rows.groupBy("node", "component", "pivot").agg(F.min("text_id").alias("b"))
-    return heads.where("component != pivot.component").select(F.col("pivot.text_id").alias("a"), "b")
+def tree_level(sketches: DataFrame, first: int, end: int) -> DataFrame:
+    """Rows (node, text_id, weight, n_shingles, sketch) of the nodes below the roots of trees first to end - 1."""
+    trees = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long"))).alias("node")
+    return branched(sketches.select("text_id", "n_shingles", "sketch", "tokens", trees))
 
 
-def tree_level(sketches: DataFrame, first: int, end: int) -> DataFrame:
-    """Rows (text_id, n_shingles, tree, node) of the nodes below the roots of trees first to end - 1."""
-    trees = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long"))).alias("tree")
-    level = sketches.select("text_id", "n_shingles", "tokens", trees)
-    level = level.select("text_id", "n_shingles", "tree", F.explode(children(F.col("tree"))).alias("node"))
-    return materialise(level, "tree-level")
+def branched(rows: DataFrame) -> DataFrame:
+    """Each document in the child nodes of its node."""
+    node = F.explode(children(F.col("node"))).alias("node")
+    return rows.select(node, "text_id", F.lit(1).alias("weight"), "n_shingles", "sketch")
 
 
-def pairs_below(
-    level: DataFrame, sketches: DataFrame, labels: DataFrame
-) -> tuple[DataFrame, DataFrame | None, int]:
-    """Branch until the nodes are small.
+def pairs_below(level: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """Branch until the nodes are small or all connected.
 
-    Gives the pairs to compare, the documents that branched on at a depth for
-    which the first trees are too few, and the greatest depth.
+    Gives pairs that connect documents with similar sketches, the documents
+    that branched on at a depth for which the first trees are too few, and the
+    greatest depth.
     """
-    small, depth, pairs, deep = F.col("n") <= SMALL_NODE, 1, None, None
+    depth, pairs, deep = 1, None, None
     while True:
-        rows = open_nodes(with_components(level, labels))
-        done = small if depth < MAX_DEPTH else F.lit(True)
-        found = pairs_within(rows.where(done))
+        found, several = connect(level, _by_sketch, NODE_DOCUMENTS)
         pairs = found if pairs is None else pairs.union(found)
-        large = rows.where(~done).select("text_id", "n_shingles", "node")
-        if large.isEmpty():
+        if several is None:
             return pairs, deep, depth
+        if depth == MAX_DEPTH:
+            return pairs.union(connect_rest(several, _by_sketch, NODE_DOCUMENTS)), deep, depth
         depth += 1
         if deep is None and trees_needed(depth) > TREES:
-            deep = large.select("text_id").distinct()
-        onward = F.explode(children(F.col("node"))).alias("node")
-        level = large.join(sketches.select("text_id", "tokens"), "text_id").select("text_id", "n_shingles", onward)
+            deep = several.select("text_id").distinct()
+        onward = several.select("node", "text_id", "n_shingles", "sketch")
+        level = branched(onward.join(sketches.select("text_id", "tokens"), "text_id"))
 
 
-def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) that connect every component.
-
-    sketches: text_id, n_shingles and tokens of documents with distinct, non-empty sets.
-    The first tree alone connects most copies of large groups. The other trees
-    then find what is left: small nodes are compared in full, large ones by
-    one document of each component. Large nodes that still hold several
-    components branch on until they are small, and their documents go through
-    further trees if so many branchings could part a pair in all of the first.
+def hopeful_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all documents whose sketches allow a link.
+
+    Documents of nodes that stay large go through further trees if so many
+    branchings could part a pair in all of the first.
     """
-    level = tree_level(sketches, 0, TREES)
-    first = open_nodes(with_components(level.where("tree = 0").drop("tree"), None))
-    links = confirmed(materialise(stars(first).distinct(), "pairs"), texts, sketches)
-
-    small = F.col("n") <= SMALL_NODE
-    labels = component_labels(links)
-    rows = open_nodes(with_components(level.drop("tree"), labels))
-    compared = materialise(pairs_within(rows.where(small)).union(stars(rows.where(~small))).distinct(), "pairs")
-    links = links.union(confirmed(compared, texts, sketches))
-
-    level = rows.where(~small).select("text_id", "n_shingles", "node")
-    if level.isEmpty():
-        return links
-    trees, deep = TREES, None
+    level, trees, pairs, deep = tree_level(sketches, 0, TREES), TREES, None, None
     while True:
-        pairs, deeper, depth = pairs_below(level, sketches, component_labels(links))
-        deep = deeper if deep is None else deep
-        pairs = materialise(pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(confirmed(pairs, texts, sketches))
+        found, deeper, depth = pairs_below(level, sketches)
+        pairs = found if pairs is None else pairs.union(found)
         if trees_needed(depth) <= trees:
-            return links
-        compared = compared.union(pairs)
-        again = sketches.join(deep, "text_id", "left_semi")
-        level = tree_level(again, trees, trees_needed(depth)).drop("tree")
+            return pairs.distinct()
+        deep = deeper if deep is None else deep
+        level = tree_level(sketches.join(deep, "text_id", "left_semi"), trees, trees_needed(depth))
         trees = trees_needed(depth)
 
 
+def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect every component, by links confirmed on whole sets.
+
+    sketches: text_id, n_shingles, tokens and sketch of documents with distinct,
+    non-empty sets. Similar sketches give wide clusters, which hold every link.
+    The texts of a cluster then meet, and their whole sets decide.
+    """
+    clusters = component_labels(materialise(hopeful_pairs(sketches), "hopeful-pairs"))
+    clusters = clusters.select(F.col("id").alias("text_id"), F.col("component").alias("node"))
+    # Always the same join, so that costs grow evenly with the number of texts.
+    texts = texts.join(clusters.hint("merge"), "text_id").dropDuplicates(["text_id"])
+    texts = materialise(texts.select("node", "text_id", F.length("text").alias("weight"), "text"), "clustered-texts")
+    links, several = connect(texts, _by_full_set, CLUSTER_CHARS)
+    return links if several is None else links.union(connect_rest(several, _by_full_set, CLUSTER_CHARS))
+
+
 def marked_rows(docs: DataFrame) -> DataFrame:
     """The rows of mark_near_duplicates, with their text_id."""
     rows = docs.select("doc_id", text_id(docs).alias("text_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
-    schema = "doc_id bigint, text_id bigint, n_shingles bigint, set_digest binary, tokens binary"
+    schema = "doc_id bigint, text_id bigint, n_shingles bigint, set_digest binary, tokens binary, sketch binary"
     sketches = materialise(map_columns(rows, schema, _sketch), "sketches")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id").alias("first")
     classes = (
         sketches.where("n_shingles > 0")
         .groupBy("set_digest")
-        .agg(F.min(F.struct(place, "n_shingles", "tokens")).alias("least"))
+        .agg(F.min(F.struct(place, "n_shingles", "tokens", "sketch")).alias("least"))
         .select("set_digest", "least.*")
         .withColumn("text_id", F.col("first.text_id"))
     )
