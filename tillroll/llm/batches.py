@@ -68,6 +68,13 @@ def marked_to_stay(docs: DataFrame, marked: DataFrame) -> DataFrame:
     return stay.union(repeated.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, so that few texts are Python strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_columns(
     df: DataFrame, schema: str, start: Callable[[], Callable[..., dict[str, list]]]
 ) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import keyed_text, map_columns
+from tillroll.llm.batches import in_slices, keyed_text, map_columns
 from tillroll.llm.training import held_out, training_sample
 from tillroll.llm.wordwise import in_parts
 from tillroll.session import materialise
@@ -310,9 +310,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     model = fit_toxicity(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.column("text").fill_null("").to_pylist()
-            if texts:
-                yield batch.filter(pa.array(model.score(texts) < threshold))
+            yield batch.filter(pa.array(model.score(texts) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
